@@ -102,12 +102,15 @@ def asof_sums(events: DataFrame, probes: DataFrame, keys, out: str = "total",
     bucket = F.floor(F.col("pos") / F.lit(bucket_ms)).cast("bigint")
     ev = (events.groupBy(*keys, "pos").agg(F.sum("w").alias("w"))
                 .withColumn("_b", bucket))
-    totals = ev.groupBy(*keys, "_b").agg(F.sum("w").alias("_bt"))
+    probe_cols = [c for c in probes.columns if c not in keys and c != "pos"]
+    pr = probes.select(*keys, "pos", F.struct(*probe_cols).alias("_probe")).withColumn("_b", bucket)
+    # Buckets holding only probes still need the total of the buckets before them.
+    totals = (ev.select(*keys, "_b", "w")
+                .unionByName(pr.select(*keys, "_b", F.lit(0).cast("bigint").alias("w")))
+                .groupBy(*keys, "_b").agg(F.sum("w").alias("_bt")))
     w_b = (Window.partitionBy(*keys).orderBy("_b")
            .rowsBetween(Window.unboundedPreceding, -1))
     base = totals.select(*keys, "_b", F.sum("_bt").over(w_b).alias("_base"))
-    probe_cols = [c for c in probes.columns if c not in keys and c != "pos"]
-    pr = probes.select(*keys, "pos", F.struct(*probe_cols).alias("_probe")).withColumn("_b", bucket)
     rows = ev.select(*keys, "pos", "_b", "w", F.lit(None).cast(pr.schema["_probe"].dataType)
                      .alias("_probe")).unionByName(
         pr.select(*keys, "pos", "_b", F.lit(0).cast("bigint").alias("w"), "_probe"))

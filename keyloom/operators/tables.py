@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.ordered import previous_in_log
 
-_ORDER = F.struct(F.col("partition"), F.col("offset"))
+
+def _log_order() -> Column:
+    return F.struct(F.col("partition"), F.col("offset"))
 
 
 def latest_per_key(records: DataFrame, key: str = "key") -> DataFrame:
@@ -22,7 +24,7 @@ def latest_per_key(records: DataFrame, key: str = "key") -> DataFrame:
     tombstone) and whether the key ever had a non-null value."""
     return (records.where(F.col(key).isNotNull())
                    .groupBy(key)
-                   .agg(F.max_by(F.col("value"), _ORDER).alias("value"),
+                   .agg(F.max_by(F.col("value"), _log_order()).alias("value"),
                         F.max(F.col("value").isNotNull()).alias("ever")))
 
 

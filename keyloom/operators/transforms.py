@@ -36,12 +36,16 @@ def word_tokens(df: DataFrame, pattern: str = WORD_SPLIT, keep=("partition", "of
         *keep, F.posexplode(tokens("value", pattern)).alias("pos", "token"))
 
 
-RECORD_METRICS = {
-    "records": F.count(F.lit(1)),
-    "null_keys": F.count_if(F.col("key").isNull()),
-    "null_values": F.count_if(F.col("value").isNull()),
-    "empty_values": F.count_if(F.col("value") == F.lit("")),
-}
+RECORD_METRICS = ("records", "null_keys", "null_values", "empty_values")
+
+
+def _metric_columns() -> dict:
+    return {
+        "records": F.count(F.lit(1)),
+        "null_keys": F.count_if(F.col("key").isNull()),
+        "null_values": F.count_if(F.col("value").isNull()),
+        "empty_values": F.count_if(F.col("value") == F.lit("")),
+    }
 
 
 def peek_metrics(df: DataFrame, name: str = "peek") -> tuple[DataFrame, Observation]:
@@ -52,13 +56,13 @@ def peek_metrics(df: DataFrame, name: str = "peek") -> tuple[DataFrame, Observat
     metrics are computed inside the same job, with no second pass.
     """
     obs = Observation(name)
-    observed = df.observe(obs, *[agg.alias(k) for k, agg in RECORD_METRICS.items()])
+    observed = df.observe(obs, *[agg.alias(k) for k, agg in _metric_columns().items()])
     return observed, obs
 
 
 def record_metrics(df: DataFrame) -> DataFrame:
     """The peek metrics as rows (metric, value), computed in one aggregate."""
-    agg = df.agg(*[a.alias(k) for k, a in RECORD_METRICS.items()])
+    agg = df.agg(*[a.alias(k) for k, a in _metric_columns().items()])
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("metric"), F.col(k).cast("bigint").alias("value"))
         for k in RECORD_METRICS])))

@@ -213,8 +213,9 @@ def count_updates(windows: DataFrame, key_name: str = "key") -> DataFrame:
 
     A window that takes n records is updated to 1, 2, ..., n.
     """
-    return windows.select(F.col(key_name).alias("key"),
-                          F.explode(F.sequence(F.lit(1), F.col("count"))).cast("string").alias("value"))
+    ranks = windows.select(F.col(key_name).alias("key"),
+                           F.explode(F.sequence(F.lit(1), F.col("count"))).alias("n"))
+    return ranks.select("key", F.col("n").cast("string").alias("value"))
 
 
 def late_records(recs: DataFrame, windows_ms: DataFrame, size_ms: int) -> DataFrame:

@@ -1,0 +1,69 @@
+"""Per-key stateful stream operators built on ``applyInPandasWithState``.
+
+Each function gets one key's new records of a micro-batch as pandas
+frames, applies them in log order (partition, offset) to the key's state
+and yields the rows to emit.  State is a small tuple per key, kept in the
+streaming checkpoint.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _ordered(pdfs) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(["partition", "offset"], kind="stable")
+
+
+def _running_count(key, pdfs, state):
+    n = state.get[0] if state.exists else 0
+    recs = _ordered(pdfs)
+    if len(recs):
+        k = len(recs)
+        counts = range(n + 1, n + k + 1)
+        yield pd.DataFrame({"key": [key[0]] * k, "value": [str(c) for c in counts],
+                            "n": list(counts)})
+        state.update((n + k,))
+
+
+def running_counts(records: DataFrame) -> DataFrame:
+    """Per record, its key and the key's count up to and including it, as text.
+
+    ``n`` carries the count as a number for the store.
+    """
+    return records.select("key", "partition", "offset").groupBy("key").applyInPandasWithState(
+        _running_count, "key string, value string, n bigint", "n long", "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def _append_remove(key, pdfs, state):
+    held, current, agg = (state.get if state.exists else (False, None, ""))
+    recs = _ordered(pdfs)
+    if not len(recs):
+        return
+    rows = []
+    for p, o, v in zip(recs["partition"], recs["offset"], recs["value"]):
+        v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+        if held:
+            agg = agg.replace(current, "")
+            rows.append((p, o, "subtract", key[0], agg))
+        if v is not None:
+            agg = agg + v
+            rows.append((p, o, "add", key[0], agg))
+            held, current = True, v
+        else:
+            held, current = False, None
+    state.update((held, current, agg))
+    yield pd.DataFrame(rows, columns=["partition", "offset", "phase", "key", "value"])
+
+
+def append_remove_changes(records: DataFrame) -> DataFrame:
+    """Every change of the per-key append / remove-every-occurrence aggregate."""
+    return records.select("key", "partition", "offset", "value").groupBy("key").applyInPandasWithState(
+        _append_remove, "partition int, offset long, phase string, key string, value string",
+        "held boolean, current string, agg string", "append", GroupStateTimeout.NoTimeout)
