@@ -93,3 +93,38 @@ def union_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire the player-moves rule over all facts, then list derived and clock facts."""
     return ops.session_results(common.facts(spark, data_dir), shuffle_partitions(spark))
+
+_TYPED = """CASE WHEN json_type(value, '$."{f}"') = 'VARCHAR' THEN json_extract_string(value, '$."{f}"') END"""
+
+COMMAND_INGEST_SQL = f"""
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM topic_records WHERE topic = 's3'),
+v AS (SELECT "partition", "offset", CASE WHEN json_valid(value) THEN value END AS value FROM r),
+j AS (SELECT "partition", "offset", value, coalesce(json_type(value) = 'OBJECT', false) AS obj FROM v),
+f AS (SELECT "partition", "offset", obj,
+             CASE WHEN obj THEN {_TYPED.format(f="rule/type")} END AS fact_type,
+             CASE WHEN obj THEN {_TYPED.format(f="game/id")} END AS game_id,
+             CASE WHEN obj THEN {_TYPED.format(f="player/id")} END AS player_id,
+             CASE WHEN obj AND json_type(value, '$."board/position"') = 'ARRAY'
+                       AND json_array_length(value, '$."board/position"') = 2
+                       AND json_type(value, '$."board/position"[0]') IN ('BIGINT', 'UBIGINT')
+                       AND json_type(value, '$."board/position"[1]') IN ('BIGINT', 'UBIGINT')
+                  THEN {{'x': CAST(json_extract(value, '$."board/position"[0]') AS BIGINT),
+                         'y': CAST(json_extract(value, '$."board/position"[1]') AS BIGINT)}} END AS position,
+             CASE WHEN obj THEN {_TYPED.format(f="direction")} END AS direction
+      FROM j),
+c AS (SELECT *, CASE
+        WHEN NOT obj THEN 'malformed'
+        WHEN fact_type IS NULL OR fact_type NOT IN ('cmd/place-bomb', 'cmd/player-move', 'cmd/player-throw-bomb')
+          THEN 'unknown_type'
+        WHEN game_id IS NULL THEN 'missing:game_id'
+        WHEN player_id IS NULL THEN 'missing:player_id'
+        WHEN fact_type = 'cmd/place-bomb' AND position IS NULL THEN 'missing:position'
+        WHEN fact_type <> 'cmd/place-bomb' AND direction IS NULL THEN 'missing:direction'
+        WHEN NOT regexp_full_match(game_id, {_UUID}) THEN 'format:game_id'
+        WHEN NOT regexp_full_match(player_id, {_UUID}) THEN 'format:player_id'
+        WHEN fact_type <> 'cmd/place-bomb' AND direction NOT IN ('west', 'east', 'north', 'south')
+          THEN 'enum:direction'
+      END AS reason FROM f)
+SELECT "partition", "offset", fact_type, game_id, player_id, position, direction,
+       reason IS NULL AS valid, reason FROM c
+"""

@@ -182,3 +182,20 @@ def approx_word_count(spark: SparkSession, data_dir: str, eps: float = 0.001,
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per topic and UTC hour of event time."""
     return sketches.distinct_keys_per_hour(common.log(spark, data_dir))
+
+STREAM_SCAN_SQL = DEDUP_S2
+STREAM_UPPERCASE_SQL = f"""SELECT "partition", "offset", key, upper(replace(replace(value, 'ß', 'SS'), 'ﬁ', 'FI')) AS value, ts FROM ({DEDUP_S1})"""
+STREAM_UPPERCASE_KEYED_SQL = f"""SELECT "partition", "offset", key, upper(replace(replace(value, 'ß', 'SS'), 'ﬁ', 'FI')) AS value FROM ({DEDUP_S1})"""
+STREAM_COUNT_SQL = f"""
+SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY "partition", "offset") AS VARCHAR) AS value
+FROM ({DEDUP_S1}) WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+TYPED_RECORDS_SQL = f"SELECT count, latest FROM ({COUNT_AND_LATEST_SQL})"
+STREAM_TABLE_AGGREGATE_SQL = f"""
+WITH p AS (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY "partition", "offset") AS prev,
+                  lag("offset") OVER (PARTITION BY key ORDER BY "partition", "offset") AS prev_off
+           FROM ({DEDUP_S1}) WHERE key IS NOT NULL)
+SELECT "partition", "offset", 'subtract' AS phase, key, '' AS value FROM p
+WHERE prev_off IS NOT NULL AND prev IS NOT NULL
+UNION ALL SELECT "partition", "offset", 'add', key, value FROM p WHERE value IS NOT NULL
+"""

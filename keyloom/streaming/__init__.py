@@ -14,12 +14,10 @@ from keyloom.streaming.jobs import (
     stream_uppercase_keyed,
     stream_word_count,
     topic_sink,
+    stream_sliding_count,
+    stream_sliding_updates,
+    stream_sliding_reduce,
+    stream_sliding_aggregate,
+    word_count_sliding,
+    sliding_word_table_chain,
 )
-
-
-def _pending(*a, **k):
-    raise NotImplementedError
-
-
-stream_sliding_count = stream_sliding_updates = stream_sliding_reduce = _pending
-stream_sliding_aggregate = word_count_sliding = sliding_word_table_chain = _pending

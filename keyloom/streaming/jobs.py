@@ -180,3 +180,126 @@ def command_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             "valid", "reason"]
     return spark.read.parquet(facts_path).select(*cols).unionByName(
         spark.read.parquet(quarantine_path).select(*cols))
+
+
+# ---- sliding windows ------------------------------------------------------
+
+from keyloom.functions.times import from_millis  # noqa: E402
+from keyloom.streaming import windows as swin  # noqa: E402
+
+# Event-time delay after which a key's window state may be dropped.
+RETENTION = "1 hour"
+RETENTION_MS = 3_600_000
+
+
+def _window_job(spark, run, name, changes, store=True, topic_cols=None):
+    store_path, topic_path = f"{run}/stores/{name}", f"{run}/topics/{name}_updates"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if store:
+            (batch.where(F.col("kind") == "W").select("key", "start_ms", "end_ms", "count", "value")
+                  .write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}"))
+        if topic_cols:
+            (batch.where(F.col("kind") == "U").select(*topic_cols)
+                  .write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}"))
+        batch.unpersist()
+
+    run_available(changes.writeStream.outputMode("append").foreachBatch(write),
+                  f"{run}/checkpoints/{name}")
+    return store_path, topic_path
+
+
+def _window_store(spark, store_path, key_name="key"):
+    st = read_batch_store(spark, store_path, ["key", "start_ms"], ["end_ms", "count", "value"],
+                          "key string, start_ms long, end_ms long, count long, value string")
+    return st.select(F.col("key").alias(key_name), from_millis("start_ms").alias("window_start"),
+                     from_millis("end_ms").alias("window_end"), "count", "value")
+
+
+def _stamped(spark, run, records, grace_ms):
+    """Stage 1 as its own query: records stamped with their stream-time
+    threshold, appended exactly once to a folder that stage 2 streams from
+    (one stateful stage per query)."""
+    folder = f"{run}/topics/stamped"
+    to_topic_folder(swin.stamp_stream_time(records, grace_ms), folder, f"{run}/checkpoints/stamped")
+    return (spark.readStream.schema(swin.STAMPED_SCHEMA).parquet(folder)
+                 .withWatermark("ts", RETENTION))
+
+
+def _keyed_changes(spark, data_dir, run, size_ms, grace_ms, init, emit):
+    s = (topic_stream(spark, data_dir, "s1")
+         .where(F.col("key").isNotNull() & F.col("value").isNotNull()))
+    stamped = _stamped(spark, run, s, grace_ms)
+    return swin.window_changes(stamped, size_ms, grace_ms is not None, init, emit, RETENTION_MS)
+
+
+def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per s1 key and 30 s window with 1 s grace, kept as a window store."""
+    run = new_run_dir(spark, "stream_sliding_count")
+    changes = _keyed_changes(spark, data_dir, run, 30_000, 1_000, None, "store")
+    store_path, _ = _window_job(spark, run, "sliding_count", changes)
+    return _window_store(spark, store_path).drop("value")
+
+
+def stream_sliding_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 30 s window-count update of s1 (no grace) written as (key, count
+    text) to a topic folder; the windows are kept as a store."""
+    run = new_run_dir(spark, "stream_sliding_updates")
+    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, None, "both")
+    _, topic_path = _window_job(spark, run, "sliding_updates", changes,
+                                topic_cols=["key", F.col("rank").cast("string").alias("value")])
+    return spark.read.parquet(topic_path).select("key", "value")
+
+
+def stream_sliding_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update of the 15 s window concatenation of s1 values (1 s grace),
+    keyed by window, written to a topic folder."""
+    run = new_run_dir(spark, "stream_sliding_reduce")
+    changes = _keyed_changes(spark, data_dir, run, 15_000, 1_000, "", "prefixes")
+    _, topic_path = _window_job(spark, run, "sliding_reduce", changes, store=False,
+                                topic_cols=["key", from_millis("start_ms").alias("window_start"),
+                                            from_millis("end_ms").alias("window_end"), "value"])
+    return spark.read.parquet(topic_path).select("key", "window_start", "window_end", "value")
+
+
+def stream_sliding_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append fold from '' per s1 key and 30 s window (no grace), kept as a store."""
+    run = new_run_dir(spark, "stream_sliding_aggregate")
+    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, "", "store")
+    store_path, _ = _window_job(spark, run, "sliding_aggregate", changes)
+    return _window_store(spark, store_path).select("key", "window_start", "window_end", "value")
+
+
+def _word_window_run(spark, data_dir, run):
+    s = topic_stream(spark, data_dir, "s1").where(F.col("value").isNotNull())
+    stamped = _stamped(spark, run, s, 0)
+    words = stamped.select(F.explode(tokens("value")).alias("key"), "partition", "offset", "value",
+                           "ts", "t", "u")
+    changes = swin.window_changes(words, 30_000, True, None, "both", RETENTION_MS)
+    return _window_job(spark, run, "word_windows", changes,
+                       topic_cols=["key", F.col("rank").cast("string").alias("value"),
+                                   F.col("start_ms").alias("window_start_ms")])
+
+
+def word_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens of s1 counted per token and 30 s window (no grace) on a
+    stream; windows kept as a store, every update written to topic s2_words."""
+    run = new_run_dir(spark, "word_count_sliding")
+    store_path, _ = _word_window_run(spark, data_dir, run)
+    return _window_store(spark, store_path, "token").drop("value")
+
+
+def sliding_word_table_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed word updates topic read back as a changelog table keyed by
+    token and counted per token into a store."""
+    run = new_run_dir(spark, "sliding_word_table_chain")
+    _, topic_path = _word_window_run(spark, data_dir, run)
+    updates = (spark.readStream.schema("key string, value string, window_start_ms long, batch_id int")
+                    .parquet(topic_path))
+    counts = (updates.where(F.col("key").isNotNull()).groupBy("key")
+                     .agg(F.max(F.struct("batch_id", F.col("value").isNotNull().alias("live"))).alias("last"),
+                          F.max(F.col("value").isNotNull()).alias("ever"))
+                     .where("ever")
+                     .select(F.col("key").alias("token"), F.col("last.live").cast("bigint").alias("count")))
+    return _store_job(spark, run, "token_count", counts, ["token"], ["count"], "token string, count bigint")
