@@ -12,7 +12,8 @@ LOG_GLOB = "topic_records*.parquet"
 
 
 def log_path(data_dir: str) -> str:
-    return f"{data_dir}/{LOG_TABLE}"
+    """All log files of the folder: one table file, or several written over time."""
+    return f"{data_dir}/{LOG_GLOB}"
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:

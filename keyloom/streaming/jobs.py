@@ -24,9 +24,14 @@ from keyloom.streaming.runner import (batch_store_writer, read_batch_store, run_
                                       to_topic_folder)
 
 
-def topic_stream(spark: SparkSession, data_dir: str, topic: str, dedup: bool = True) -> DataFrame:
-    """The records of ``topic`` as a stream from the earliest file."""
-    s = topic_records(read_log_stream(spark, data_dir, glob=common.LOG_GLOB), topic).drop("topic")
+def topic_stream(spark: SparkSession, data_dir: str, topic: str, dedup: bool = True,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """The records of ``topic`` as a stream from the earliest file.
+
+    ``files_per_batch`` bounds the log files read per micro-batch.
+    """
+    s = topic_records(read_log_stream(spark, data_dir, glob=common.LOG_GLOB,
+                                      max_files_per_trigger=files_per_batch), topic).drop("topic")
     return s.dropDuplicates(["partition", "offset"]) if dedup else s
 
 
@@ -78,28 +83,28 @@ def materialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_job(spark, run, "key_count", updates, ["key"], ["count"], "key string, count bigint")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Word count of s1 as a stream into the store ``word_count``."""
     run = new_run_dir(spark, "stream_word_count")
-    s = topic_stream(spark, data_dir, "s1").where(F.col("value").isNotNull())
+    s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("value").isNotNull())
     updates = (s.select(F.explode(tokens("value")).alias("token"))
                 .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
     return _store_job(spark, run, "word_count", updates, ["token"], ["count"], "token string, count bigint")
 
 
-def _latest_updates(spark, data_dir, topic):
+def _latest_updates(spark, data_dir, topic, files_per_batch=None):
     # The latest record wins and copies cannot change a maximum, so no dedup.
-    s = topic_stream(spark, data_dir, topic, dedup=False).where(F.col("key").isNotNull())
+    s = topic_stream(spark, data_dir, topic, dedup=False, files_per_batch=files_per_batch).where(F.col("key").isNotNull())
     return s.groupBy("key").agg(
         F.max(F.struct("partition", "offset", "value")).alias("last"),
         F.max(F.col("value").isNotNull()).alias("ever"))
 
 
-def stream_table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_table_latest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """s2 read as a changelog stream into a latest-value store; deleted keys absent."""
     run = new_run_dir(spark, "stream_table_latest")
     store = _store_job(spark, run, "table_latest",
-                       _latest_updates(spark, data_dir, "s2").select("key", F.col("last.value").alias("value")),
+                       _latest_updates(spark, data_dir, "s2", files_per_batch).select("key", F.col("last.value").alias("value")),
                        ["key"], ["value"], "key string, value string")
     return store.where(F.col("value").isNotNull())
 
@@ -113,11 +118,11 @@ def stream_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_job(spark, run, "table_count", upd, ["key"], ["count"], "key string, count bigint")
 
 
-def stream_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running count per s1 key; every update written as text to a topic folder
     and the final counts kept as the store ``key_count``."""
     run = new_run_dir(spark, "stream_count")
-    s = topic_stream(spark, data_dir, "s1").where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     updates = stateful.running_counts(s)
     store_path = f"{run}/stores/key_count"
     topic_path = f"{run}/topics/s1_counts"
@@ -134,11 +139,11 @@ def stream_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(topic_path).select("key", "value")
 
 
-def stream_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_table_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """s1 read as a changelog table, each key folded with an append adder and a
     remove-every-occurrence subtractor; every change written to a topic folder."""
     run = new_run_dir(spark, "stream_table_aggregate")
-    s = topic_stream(spark, data_dir, "s1").where(F.col("key").isNotNull())
+    s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("key").isNotNull())
     changes = stateful.append_remove_changes(s)
     folder = f"{run}/topics/s1_aggregate"
     to_topic_folder(changes, folder, f"{run}/checkpoints/s1_aggregate")
@@ -187,8 +192,8 @@ def command_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 from keyloom.functions.times import from_millis  # noqa: E402
 from keyloom.streaming import windows as swin  # noqa: E402
 
-# Event-time delay after which a key's window state may be dropped.
-RETENTION = "1 hour"
+# Slack, in event time, for a key's records arriving from a partition whose
+# stream time lags the partitions it used before.
 RETENTION_MS = 3_600_000
 
 
@@ -217,36 +222,38 @@ def _window_store(spark, store_path, key_name="key"):
                      from_millis("end_ms").alias("window_end"), "count", "value")
 
 
-def _stamped(spark, run, records, grace_ms):
+def _stamped(spark, run, records, grace_ms, files_per_batch=None):
     """Stage 1 as its own query: records stamped with their stream-time
     threshold, appended exactly once to a folder that stage 2 streams from
     (one stateful stage per query)."""
     folder = f"{run}/topics/stamped"
     to_topic_folder(swin.stamp_stream_time(records, grace_ms), folder, f"{run}/checkpoints/stamped")
-    return (spark.readStream.schema(swin.STAMPED_SCHEMA).parquet(folder)
-                 .withWatermark("ts", RETENTION))
+    reader = spark.readStream.schema(swin.STAMPED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)
 
 
-def _keyed_changes(spark, data_dir, run, size_ms, grace_ms, init, emit):
-    s = (topic_stream(spark, data_dir, "s1")
+def _keyed_changes(spark, data_dir, run, size_ms, grace_ms, init, emit, files_per_batch=None):
+    s = (topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch)
          .where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-    stamped = _stamped(spark, run, s, grace_ms)
+    stamped = _stamped(spark, run, s, grace_ms, files_per_batch)
     return swin.window_changes(stamped, size_ms, grace_ms is not None, init, emit, RETENTION_MS)
 
 
-def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Records per s1 key and 30 s window with 1 s grace, kept as a window store."""
     run = new_run_dir(spark, "stream_sliding_count")
-    changes = _keyed_changes(spark, data_dir, run, 30_000, 1_000, None, "store")
+    changes = _keyed_changes(spark, data_dir, run, 30_000, 1_000, None, "store", files_per_batch)
     store_path, _ = _window_job(spark, run, "sliding_count", changes)
     return _window_store(spark, store_path).drop("value")
 
 
-def stream_sliding_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Every 30 s window-count update of s1 (no grace) written as (key, count
     text) to a topic folder; the windows are kept as a store."""
     run = new_run_dir(spark, "stream_sliding_updates")
-    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, None, "both")
+    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, None, "both", files_per_batch)
     _, topic_path = _window_job(spark, run, "sliding_updates", changes,
                                 topic_cols=["key", F.col("rank").cast("string").alias("value")])
     return spark.read.parquet(topic_path).select("key", "value")
@@ -263,10 +270,10 @@ def stream_sliding_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(topic_path).select("key", "window_start", "window_end", "value")
 
 
-def stream_sliding_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append fold from '' per s1 key and 30 s window (no grace), kept as a store."""
     run = new_run_dir(spark, "stream_sliding_aggregate")
-    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, "", "store")
+    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, "", "store", files_per_batch)
     store_path, _ = _window_job(spark, run, "sliding_aggregate", changes)
     return _window_store(spark, store_path).select("key", "window_start", "window_end", "value")
 
