@@ -281,8 +281,9 @@ def stream_sliding_aggregate(spark: SparkSession, data_dir: str, files_per_batch
 def _word_window_run(spark, data_dir, run):
     s = topic_stream(spark, data_dir, "s1").where(F.col("value").isNotNull())
     stamped = _stamped(spark, run, s, 0)
-    words = stamped.select(F.explode(tokens("value")).alias("key"), "partition", "offset", "value",
-                           "ts", "t", "u")
+    # Counts need no values: the message text is not repeated per token.
+    words = stamped.select(F.explode(tokens("value")).alias("key"), "partition", "offset",
+                           F.lit(None).cast("string").alias("value"), "ts", "t", "u")
     changes = swin.window_changes(words, 30_000, True, None, "both", RETENTION_MS)
     return _window_job(spark, run, "word_windows", changes,
                        topic_cols=["key", F.col("rank").cast("string").alias("value"),
