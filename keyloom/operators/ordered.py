@@ -26,18 +26,23 @@ def _seg(order: str, segment: int) -> Column:
 
 
 def running_max_in_log(df: DataFrame, value: str, out: str, group=("partition",),
-                       order: str = "offset", segment: int = LOG_SEGMENT) -> DataFrame:
+                       order: str = "offset", segment: int = LOG_SEGMENT,
+                       segment_source: DataFrame | None = None) -> DataFrame:
     """``out`` = max of ``value`` over rows of the same ``group`` up to this ``order``.
 
     Used for stream time: the largest timestamp a topic partition has seen
-    when a record arrives.  Rows must be unique in (group, order).
+    when a record arrives.  ``segment_source`` (default ``df``) supplies the
+    per-segment maxima; since a maximum ignores repeated rows, it can be the
+    undeduplicated input, read straight from the scan with no extra shuffle
+    of ``df``.
     """
     group = list(group)
     d = df.withColumn("_seg", _seg(order, segment))
     w_in = (Window.partitionBy(*group, "_seg").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_run", F.max(value).over(w_in))
-    seg_max = d.groupBy(*group, "_seg").agg(F.max(value).alias("_smax"))
+    src = (segment_source if segment_source is not None else df).withColumn("_seg", _seg(order, segment))
+    seg_max = src.groupBy(*group, "_seg").agg(F.max(value).alias("_smax"))
     w_seg = (Window.partitionBy(*group).orderBy("_seg")
              .rowsBetween(Window.unboundedPreceding, -1))
     base = seg_max.select(*group, "_seg", F.max("_smax").over(w_seg).alias("_base"))

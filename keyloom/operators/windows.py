@@ -43,19 +43,28 @@ def default_bucket(size_ms: int) -> int:
     return 10 * (size_ms + 1)
 
 
-def annotate_records(records: DataFrame, grace_ms: int | None, key: str = "key") -> DataFrame:
+def window_input_filter(key: str = "key") -> Column:
+    """Records that window jobs keep: a non-null key and value."""
+    return F.col(key).isNotNull() & F.col("value").isNotNull()
+
+
+def annotate_records(records: DataFrame, grace_ms: int | None, key: str = "key",
+                     raw: DataFrame | None = None) -> DataFrame:
     """Window input from deduplicated topic records.
 
     Keeps records with a non-null key and value, adds ``t`` (epoch ms) and,
     when ``grace_ms`` is given, ``u`` = stream time - grace, where stream
     time runs over the kept records of the record's topic partition in
-    offset order.
+    offset order.  ``raw``, the same records before deduplication, lets the
+    per-segment maxima come straight from the scan.
     """
-    recs = (records.where(F.col(key).isNotNull() & F.col("value").isNotNull())
-                   .withColumn("t", to_millis("ts")))
+    recs = records.where(window_input_filter(key)).withColumn("t", to_millis("ts"))
     if grace_ms is None:
         return recs
-    recs = running_max_in_log(recs, "t", "stream_ms", group=("partition",))
+    src = None
+    if raw is not None:
+        src = raw.where(window_input_filter(key)).select("partition", "offset", to_millis("ts").alias("t"))
+    recs = running_max_in_log(recs, "t", "stream_ms", group=("partition",), segment_source=src)
     return recs.withColumn("u", F.col("stream_ms") - F.lit(grace_ms))
 
 
@@ -80,27 +89,27 @@ def window_table(recs: DataFrame, size_ms: int, lateness: bool = False,
     """
     D = int(size_ms)
     B = max(int(bucket_ms or default_bucket(D)), D + 1)
-    cols = [F.col(key).alias("key"), F.col("t").alias("anchor"), F.col("t").alias("pos"),
-            F.lit(1).cast("bigint").alias("cnt")]
+    # Each record gives a point row at t and, when late, an event row at
+    # min(u, t + D + 1) that ends its exclusion; one explode makes both, so
+    # the record lineage is computed once.
+    fields = {"pos": F.col("t"), "cnt": F.lit(1).cast("bigint")}
     if lateness:
-        late = F.col("u") > F.col("t")
-        cols += [F.col("u").alias("u"),
-                 F.when(late, 1).otherwise(0).cast("bigint").alias("delta")]
+        fields["u"] = F.col("u")
+        fields["delta"] = F.when(F.col("u") > F.col("t"), 1).otherwise(0).cast("bigint")
     if with_items:
-        item = F.struct(*[F.col(c) for c in ITEM_FIELDS], F.col("u") if lateness else F.lit(None).cast("bigint").alias("u"))
-        cols.append(item.alias("item"))
-    rows = recs.select(*cols)
+        fields["item"] = F.struct(*[F.col(c) for c in ITEM_FIELDS],
+                                  (F.col("u") if lateness else F.lit(None).cast("bigint")).alias("u"))
+    point = F.struct(*[v.alias(k) for k, v in fields.items()])
+    events = [point]
     if lateness:
-        # The end of each late record's exclusion interval: -1 at min(u, t + D + 1).
-        ends = (recs.where(F.col("u") > F.col("t"))
-                    .select(F.col(key).alias("key"), F.col("t").alias("anchor"),
-                            F.least(F.col("u"), F.col("t") + F.lit(D + 1)).alias("pos"),
-                            F.lit(0).cast("bigint").alias("cnt"),
-                            F.lit(None).cast("bigint").alias("u"),
-                            F.lit(-1).cast("bigint").alias("delta")))
+        end = dict(fields)
+        end.update({"pos": F.least(F.col("u"), F.col("t") + F.lit(D + 1)), "cnt": F.lit(0).cast("bigint"),
+                    "u": F.lit(None).cast("bigint"), "delta": F.lit(-1).cast("bigint")})
         if with_items:
-            ends = ends.withColumn("item", F.lit(None).cast(rows.schema["item"].dataType))
-        rows = rows.unionByName(ends)
+            end["item"] = F.lit(None).cast(recs.select(fields["item"].alias("i")).schema["i"].dataType)
+        events.append(F.when(F.col("u") > F.col("t"), F.struct(*[v.alias(k) for k, v in end.items()])))
+    rows = recs.select(F.col(key).alias("key"), F.col("t").alias("anchor"),
+                       F.inline(F.filter(F.array(*events), lambda e: e.isNotNull())))
     rows = rows.withColumn("grp", F.explode(_groups(F.col("anchor"), D, B)))
     aggs = [F.sum("cnt").alias("cnt")]
     if lateness:
@@ -161,9 +170,9 @@ def with_bounds(windows: DataFrame, key_name: str = "key") -> DataFrame:
 
 
 def sliding_counts(records: DataFrame, size_ms: int, grace_ms: int | None = None,
-                   bucket_ms: int | None = None) -> DataFrame:
+                   bucket_ms: int | None = None, raw: DataFrame | None = None) -> DataFrame:
     """Count records per key and sliding window, with an optional grace period."""
-    recs = annotate_records(records, grace_ms)
+    recs = annotate_records(records, grace_ms, raw=raw)
     wins = window_table(recs, size_ms, lateness=grace_ms is not None, bucket_ms=bucket_ms)
     return with_bounds(wins)
 

@@ -25,9 +25,24 @@ def raw_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return topic_records(log(spark, data_dir), topic).drop("topic")
 
 
-def records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """A topic's records, one row per (partition, offset)."""
-    return dedup_records(topic_records(log(spark, data_dir), topic)).drop("topic")
+RECORD_COLUMNS = ("partition", "offset", "key", "value", "ts")
+
+
+def records(spark: SparkSession, data_dir: str, topic: str, columns=RECORD_COLUMNS,
+            where=None) -> DataFrame:
+    """A topic's records, one row per (partition, offset).
+
+    ``where`` and the column list are applied before deduplication, so
+    skipped records and unused columns never reach the shuffle.  Copies are
+    identical rows, so the distinct rows of any projection that keeps
+    (partition, offset) are exactly one per record; ``distinct`` runs as a
+    hash aggregate, with no sort of long texts.
+    """
+    df = topic_records(log(spark, data_dir), topic)
+    if where is not None:
+        df = df.where(where)
+    cols = ["partition", "offset"] + [c for c in columns if c not in ("partition", "offset")]
+    return df.select(*cols).distinct()
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:

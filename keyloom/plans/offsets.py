@@ -43,9 +43,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer group, the records after its latest committed position."""
-    from keyloom.sources.log import dedup_records
     commits = ops.latest_commits(common.offsets(spark, data_dir))
-    records = dedup_records(common.log(spark, data_dir))
+    records = common.log(spark, data_dir).select("topic", "partition", "offset", "key", "value").distinct()
     return ops.records_after_commits(commits, records)
 
 
@@ -56,7 +55,7 @@ def incremental_consume(spark: SparkSession, data_dir: str, max_records: int = 5
     the log is exhausted; returns everything consumed."""
     run = new_run_dir(spark, "incremental_consume")
     commits, out = f"{run}/commits", f"{run}/consumed"
-    recs = common.records(spark, data_dir, "s1")
+    recs = common.records(spark, data_dir, "s1", columns=("key", "value"))
     while ops.consume_batches(spark, recs, commits, out, GROUP_ID, "s1", max_records, polls_per_run):
         pass
     return ops.consumed_output(spark, commits, out, GROUP_ID)

@@ -20,7 +20,7 @@ def bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every s1 value published again under key 'a' to topic s1_a, written as a
     folder partitioned by topic."""
     run = new_run_dir(spark, "bulk_publish")
-    out = common.records(spark, data_dir, "s1").select(
+    out = common.records(spark, data_dir, "s1", columns=("value",)).select(
         F.lit("s1_a").alias("topic"), F.lit("a").alias("key"), "value",
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
     out.write.partitionBy("topic").parquet(f"{run}/topics")
@@ -31,6 +31,8 @@ def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key Counter records (count, latest date) written as typed record
     files and read back with the Game reader schema."""
     run = new_run_dir(spark, "typed_records")
-    counters = aggregates.count_and_latest(common.records(spark, data_dir, "s1")).select("count", "latest")
+    recs = common.records(spark, data_dir, "s1", columns=("key", "ts"),
+                          where=F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn("value", F.lit(""))
+    counters = aggregates.count_and_latest(recs).select("count", "latest")
     typed.write_records(counters, f"{run}/counters", typed.COUNTER_SCHEMA)
     return typed.read_records(spark, f"{run}/counters", typed.GAME_SCHEMA).select("count", "latest")

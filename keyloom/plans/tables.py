@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from keyloom.operators import tables
 from keyloom.plans import common
 
@@ -74,4 +76,5 @@ def table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtract and add step of the per-key current-row count of s2."""
-    return tables.count_changelog(common.records(spark, data_dir, "s2"))
+    recs = common.records(spark, data_dir, "s2", columns=("key", "value"), where=F.col("key").isNotNull())
+    return tables.count_changelog(recs)

@@ -77,8 +77,19 @@ FROM ({DEDUP_S1}) WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
 REDELIVERY_DEDUP_SQL = """SELECT DISTINCT topic, "partition", "offset", key, value, ts FROM topic_records"""
 
 
-def s1(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.records(spark, data_dir, "s1")
+def s1(spark: SparkSession, data_dir: str, columns=("key", "value", "ts"), where=None) -> DataFrame:
+    return common.records(spark, data_dir, "s1", columns=columns, where=where)
+
+
+def s1_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated non-null s1 values: the input of word counts."""
+    return s1(spark, data_dir, columns=("value",), where=F.col("value").isNotNull())
+
+
+def s1_keyed(spark: SparkSession, data_dir: str, columns=("key",)) -> DataFrame:
+    """Deduplicated s1 records with a non-null key and value."""
+    return s1(spark, data_dir, columns=columns, where=F.col("key").isNotNull() & F.col("value").isNotNull()) \
+        .withColumn("value", F.lit(""))
 
 
 def token_counts(recs: DataFrame, pattern: str = WORD_SPLIT) -> DataFrame:
@@ -94,19 +105,19 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     marks, digits and underscore.  Lookups read the written store.
     """
     run = new_run_dir(spark, "word_count")
-    stores.materialize(token_counts(s1(spark, data_dir)), run, "word_count", sort_by=["token"])
+    stores.materialize(token_counts(s1_values(spark, data_dir)), run, "word_count", sort_by=["token"])
     return stores.read_store(spark, run, "word_count")
 
 
 def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count splitting at every non-ASCII-word character."""
-    return token_counts(s1(spark, data_dir), ASCII_SPLIT)
+    return token_counts(s1_values(spark, data_dir), ASCII_SPLIT)
 
 
 def word_count_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count whose delimiter is the literal text backslash-W-plus, which
     never occurs in lower-cased text: each whole lower-cased value is counted."""
-    recs = s1(spark, data_dir).where(F.col("value").isNotNull())
+    recs = s1_values(spark, data_dir)
     parts = recs.select(F.explode(tokens("value", LITERAL_SPLIT, keep_empty=True)).alias("value"))
     return parts.groupBy("value").agg(F.count(F.lit(1)).alias("count"))
 
@@ -117,33 +128,34 @@ def state_range(spark: SparkSession, data_dir: str, lo: str = "br", hi: str = "d
     The range filter is pushed into the store's Parquet scan.
     """
     run = new_run_dir(spark, "state_range")
-    stores.materialize(token_counts(s1(spark, data_dir)), run, "word_count", sort_by=["token"])
+    stores.materialize(token_counts(s1_values(spark, data_dir)), run, "word_count", sort_by=["token"])
     store = stores.read_store(spark, run, "word_count")
     return store.where((F.col("token") >= F.lit(lo)) & (F.col("token") <= F.lit(hi)))
 
 
 def flat_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word token of each s1 record, with its position."""
-    toks = transforms.word_tokens(s1(spark, data_dir), keep=("partition", "offset", "key"))
+    toks = transforms.word_tokens(s1(spark, data_dir, columns=("key", "value"), where=F.col("value").isNotNull()),
+                                  keep=("partition", "offset", "key"))
     return toks.select("partition", "offset", "key", F.col("pos").cast("int").alias("pos"), "token")
 
 
 def map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each s1 value lower-cased; key and position kept."""
-    recs = s1(spark, data_dir).select("partition", "offset", "key", "value")
+    recs = s1(spark, data_dir, columns=("key", "value"))
     return transforms.map_values(recs, F.lower)
 
 
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each s2 record with key and value swapped, both taken from the old record."""
-    recs = common.records(spark, data_dir, "s2").select("partition", "offset", "key", "value")
+    recs = common.records(spark, data_dir, "s2", columns=("key", "value"))
     return transforms.map_records(recs, F.col("value"), F.col("key"))
 
 
 def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass s1 through to a topic folder while counting records, null keys,
     null values and empty values on the way; returns the counts."""
-    recs = s1(spark, data_dir)
+    recs = s1(spark, data_dir, columns=("key", "value", "ts"))
     observed, obs = transforms.peek_metrics(recs, "s1_peek")
     run = new_run_dir(spark, "peek_metrics")
     observed.write.parquet(f"{run}/topics/s1_passthrough")
@@ -153,29 +165,28 @@ def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.count_by_key(s1(spark, data_dir))
+    return aggregates.count_by_key(s1_keyed(spark, data_dir))
 
 
 def count_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """s2 re-keyed by its value text and counted."""
-    return aggregates.count_by(common.records(spark, data_dir, "s2"), F.col("value"), "value")
+    recs = common.records(spark, data_dir, "s2", columns=("value",), where=F.col("value").isNotNull())
+    return aggregates.count_by(recs, F.col("value"), "value")
 
 
 def count_and_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.count_and_latest(s1(spark, data_dir))
+    return aggregates.count_and_latest(s1_keyed(spark, data_dir, columns=("key", "ts")))
 
 
 def redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log with one row per (topic, partition, offset)."""
-    from keyloom.sources.log import dedup_records
-    return dedup_records(common.log(spark, data_dir))
+    return common.log(spark, data_dir).distinct()
 
 
 def approx_word_count(spark: SparkSession, data_dir: str, eps: float = 0.001,
                       support: float = 0.002) -> DataFrame:
     """Frequent s1 tokens with estimates in bounded memory per task."""
-    toks = s1(spark, data_dir).where(F.col("value").isNotNull()).select(
-        F.explode(tokens("value")).alias("token"))
+    toks = s1_values(spark, data_dir).select(F.explode(tokens("value")).alias("token"))
     return sketches.frequent_items(toks, "token", eps=eps, support=support)
 
 

@@ -38,7 +38,10 @@ def plan_text(df):
 def test_window_plan_stays_in_jvm_and_prunes(spark, small_dir):
     plan = plan_text(windows.sliding_grace(spark, small_dir))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,s1)]" in plan
+    pushed = [seg for seg in plan.split("PushedFilters: [")[1:]]
+    assert pushed and all("EqualTo(topic,s1)" in seg.split("]")[0] for seg in pushed)
+    # Records the windows skip are dropped in the scan, before the dedup shuffle.
+    assert any("IsNotNull(key)" in seg.split("]")[0] for seg in pushed)
     # Only the columns the job needs are read.
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,key:string,value:string,ts:timestamp>" in plan
 
