@@ -233,21 +233,21 @@ def late_records(recs: DataFrame, windows_ms: DataFrame, size_ms: int) -> DataFr
     ``recs`` come from ``annotate_records`` with a grace; ``windows_ms`` is
     the matching ``window_table``.  A late record (``t < u``) is dropped when
     no existing window of its key ends in ``[u, t + D]``: those are exactly
-    the windows that contain it and are open at it.
+    the windows that contain it and are open at it.  Each late record asks
+    two as-of questions (window ends up to ``t + D`` and up to ``u - 1``);
+    the report columns ride along with the questions, so no join back to
+    the records is needed.
     """
     D = int(size_ms)
     late = recs.where(F.col("u") > F.col("t"))
     ends = windows_ms.select("key", F.col("end_ms").alias("pos"), F.lit(1).cast("bigint").alias("w"))
-    probes = late.select("key", "partition", "offset", F.col("t") + F.lit(D)).toDF(
-        "key", "partition", "offset", "pos").withColumn("sign", F.lit(1)).unionByName(
-        late.select("key", "partition", "offset", (F.col("u") - F.lit(1)).alias("pos"))
-            .withColumn("sign", F.lit(-1)))
+    asks = F.array(F.struct((F.col("t") + F.lit(D)).alias("pos"), F.lit(1).alias("sign")),
+                   F.struct((F.col("u") - F.lit(1)).alias("pos"), F.lit(-1).alias("sign")))
+    probes = late.select("key", "partition", "offset", "ts", "stream_ms", "t", "u", F.inline(asks))
     sums = asof_sums(ends, probes, ["key"], out="n")
-    taken = (sums.groupBy("partition", "offset")
-                 .agg(F.sum(F.col("sign") * F.col("n")).alias("takers")))
-    return (late.join(taken, ["partition", "offset"], "left")
-                .select("partition", "offset", "key", "ts",
-                        from_millis("stream_ms").alias("stream_time"),
-                        (F.col("stream_ms") - F.col("t")).alias("lateness_ms"),
-                        ((F.col("u") > F.col("t") + F.lit(D)) |
-                         (F.coalesce(F.col("takers"), F.lit(0)) <= 0)).alias("dropped")))
+    per = (sums.groupBy("partition", "offset", "key", "ts", "stream_ms", "t", "u")
+               .agg(F.sum(F.col("sign") * F.col("n")).alias("takers")))
+    return per.select("partition", "offset", "key", "ts",
+                      from_millis("stream_ms").alias("stream_time"),
+                      (F.col("stream_ms") - F.col("t")).alias("lateness_ms"),
+                      ((F.col("u") > F.col("t") + F.lit(D)) | (F.col("takers") <= 0)).alias("dropped"))
