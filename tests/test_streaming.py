@@ -104,3 +104,11 @@ def test_consume_stops_and_resumes(spark, small_dir, tmp_path):
     assert rows(got) == rows(recs.select("partition", "offset", "key", "value"))
     per_poll = spark.read.parquet(out).groupBy("run_id", "partition", "poll").count()
     assert per_poll.agg(F.max("count")).first()[0] <= 50
+
+
+def test_sliding_fold_stream_equals_batch(spark, split_log):
+    from keyloom.operators import windows as W
+    stream = streaming.stream_sliding_aggregate(spark, split_log, files_per_batch=1)
+    recs = common.records(spark, split_log, "s1")
+    batch = W.sliding_fold(recs, 30_000, init="", grace_ms=0)
+    assert rows(stream) == rows(batch.select("key", "window_start", "window_end", "value"))
