@@ -197,7 +197,12 @@ from keyloom.streaming import windows as swin  # noqa: E402
 RETENTION_MS = 3_600_000
 
 
-def _window_job(spark, run, name, changes, store=True, topic_cols=None):
+def _window_job(spark, run, name, changes, store=True, topic_cols=None, counts=False):
+    """Run stage 2; write W rows to the window store and updates to a topic.
+
+    With ``counts`` the updates are the count updates expanded from W rows,
+    otherwise the U rows.
+    """
     store_path, topic_path = f"{run}/stores/{name}", f"{run}/topics/{name}_updates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -206,8 +211,8 @@ def _window_job(spark, run, name, changes, store=True, topic_cols=None):
             (batch.where(F.col("kind") == "W").select("key", "start_ms", "end_ms", "count", "value")
                   .write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}"))
         if topic_cols:
-            (batch.where(F.col("kind") == "U").select(*topic_cols)
-                  .write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}"))
+            ups = swin.count_update_rows(batch) if counts else batch.where(F.col("kind") == "U")
+            ups.select(*topic_cols).write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
         batch.unpersist()
 
     run_available(changes.writeStream.outputMode("append").foreachBatch(write),
@@ -255,7 +260,7 @@ def stream_sliding_updates(spark: SparkSession, data_dir: str, files_per_batch:
     run = new_run_dir(spark, "stream_sliding_updates")
     changes = _keyed_changes(spark, data_dir, run, 30_000, 0, None, "both", files_per_batch)
     _, topic_path = _window_job(spark, run, "sliding_updates", changes,
-                                topic_cols=["key", F.col("rank").cast("string").alias("value")])
+                                topic_cols=["key", F.col("rank").cast("string").alias("value")], counts=True)
     return spark.read.parquet(topic_path).select("key", "value")
 
 
@@ -287,7 +292,7 @@ def _word_window_run(spark, data_dir, run):
     changes = swin.window_changes(words, 30_000, True, None, "both", RETENTION_MS)
     return _window_job(spark, run, "word_windows", changes,
                        topic_cols=["key", F.col("rank").cast("string").alias("value"),
-                                   F.col("start_ms").alias("window_start_ms")])
+                                   F.col("start_ms").alias("window_start_ms")], counts=True)
 
 
 def word_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
