@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators import aggregates
+from keyloom.operators import aggregates, publish
 from keyloom.plans import common
 from keyloom.session import new_run_dir
 from keyloom.sources import typed
@@ -20,10 +20,10 @@ def bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every s1 value published again under key 'a' to topic s1_a, written as a
     folder partitioned by topic."""
     run = new_run_dir(spark, "bulk_publish")
-    out = common.records(spark, data_dir, "s1", columns=("value",)).select(
-        F.lit("s1_a").alias("topic"), F.lit("a").alias("key"), "value",
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
-    out.write.partitionBy("topic").parquet(f"{run}/topics")
+    recs = common.records(spark, data_dir, "s1", columns=("value",))
+    out = publish.to_topic(recs, "s1_a", key="a",
+                           keep=(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")))
+    publish.write_topics(out, f"{run}/topics")
     return spark.read.parquet(f"{run}/topics").select("topic", "key", "value", "src_partition", "src_offset")
 
 
