@@ -43,6 +43,7 @@ def test_rule_fires_per_clock_and_move(spark):
     assert facts.session_results(fact_rows(spark, moves[:1] + clocks[:1]), 4).count() == 2
 
 
+# A game id made up for the test.
 GID = "284de61f-91a2-4769-a412-fc545154e42c"
 
 
