@@ -59,10 +59,3 @@ def peek_metrics(df: DataFrame, name: str = "peek") -> tuple[DataFrame, Observat
     observed = df.observe(obs, *[agg.alias(k) for k, agg in _metric_columns().items()])
     return observed, obs
 
-
-def record_metrics(df: DataFrame) -> DataFrame:
-    """The peek metrics as rows (metric, value), computed in one aggregate."""
-    agg = df.agg(*[a.alias(k) for k, a in _metric_columns().items()])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("metric"), F.col(k).cast("bigint").alias("value"))
-        for k in RECORD_METRICS])))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.sources.log import dedup_records, read_log, topic_records
+from keyloom.sources.log import read_log, topic_records
 from keyloom.sources.tables import read_courses, read_facts, read_offsets, read_requests
 
 LOG_TABLE = "topic_records.parquet"

@@ -1,15 +1,15 @@
 """The message log: one row per delivered record of a partitioned topic.
 
 A record is identified by (topic, partition, offset); offsets give arrival
-order inside one partition.  Redelivered copies are identical rows and are
-removed with ``dedup_records``.  Aggregates that are idempotent (max, latest
-by offset, distinct sets) skip that shuffle because copies cannot change
-their result.
+order inside one partition.  Redelivered copies are identical rows: batch
+jobs remove them with ``distinct`` over the columns they need, streams with
+``dedup_records``.  Aggregates that are idempotent (max, latest by offset,
+distinct sets) skip that step because copies cannot change their result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,20 +54,8 @@ def topic_records(log: DataFrame, topic: str) -> DataFrame:
 def dedup_records(df: DataFrame, keys=("topic", "partition", "offset")) -> DataFrame:
     """One row per record identity; copies are identical, so any row may stay.
 
-    In batch this is a partial-then-final hash aggregate on the identity,
-    a uniform shuffle with no hot keys.  On a stream it keeps the seen
-    identities as state.
+    On a stream this keeps the seen identities as state, so a copy arriving
+    in a later micro-batch is still dropped.
     """
     keys = [k for k in keys if k in df.columns]
     return df.dropDuplicates(keys)
-
-
-def log_order() -> list[Column]:
-    """Log order of a topic: partition, then offset."""
-    return [F.col("partition"), F.col("offset")]
-
-
-def millis(col: str | Column) -> Column:
-    """Epoch milliseconds of a timestamp (values carry whole milliseconds)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.unix_millis(c)

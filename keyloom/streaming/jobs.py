@@ -17,7 +17,7 @@ from keyloom.functions.text import tokens
 from keyloom.operators import facts as fact_ops
 from keyloom.plans import common
 from keyloom.session import new_run_dir, shuffle_partitions
-from keyloom.sources.log import read_log_stream, topic_records
+from keyloom.sources.log import dedup_records, read_log_stream, topic_records
 from keyloom.sources.tables import FACT_SCHEMA
 from keyloom.streaming import stateful
 from keyloom.streaming.runner import (batch_store_writer, read_batch_store, run_available,
@@ -32,7 +32,7 @@ def topic_stream(spark: SparkSession, data_dir: str, topic: str, dedup: bool = T
     """
     s = topic_records(read_log_stream(spark, data_dir, glob=common.LOG_GLOB,
                                       max_files_per_trigger=files_per_batch), topic).drop("topic")
-    return s.dropDuplicates(["partition", "offset"]) if dedup else s
+    return dedup_records(s, ("partition", "offset")) if dedup else s
 
 
 def _records_job(spark, data_dir, topic, name, transform, columns, folder):
