@@ -65,13 +65,16 @@ def previous_in_log(df: DataFrame, keys, payload, out: str = "prev",
     d = df.withColumn("_seg", _seg("offset", segment))
     part = [*keys, "partition", "_seg"]
     w_in = Window.partitionBy(*part).orderBy("offset")
-    d = d.withColumn("_p_in", F.lag(F.struct(*payload), 1).over(w_in))
-    last = d.groupBy(*part).agg(F.max_by(F.struct(*payload), F.col("offset")).alias("_last"))
+    d = d.withColumns({"_p_in": F.lag(F.struct(*payload), 1).over(w_in),
+                       "_is_last": F.lead(F.col("offset"), 1).over(w_in).isNull()})
+    # Each segment's last row comes from the same window, so this branch
+    # shares the shuffle of the main one instead of reading the log again.
+    last = d.where("_is_last").select(*part, F.struct(*payload).alias("_last"))
     w_seg = Window.partitionBy(*keys).orderBy("partition", "_seg")
     prev_seg = last.select(*part, F.lag("_last", 1).over(w_seg).alias("_p_seg"))
     return (d.join(prev_seg, part, "left")
              .withColumn(out, F.coalesce(F.col("_p_in"), F.col("_p_seg")))
-             .drop("_seg", "_p_in", "_p_seg"))
+             .drop("_seg", "_p_in", "_p_seg", "_is_last"))
 
 
 def running_count_in_log(df: DataFrame, keys, out: str = "n",
@@ -83,14 +86,16 @@ def running_count_in_log(df: DataFrame, keys, out: str = "n",
     keys = list(keys)
     d = df.withColumn("_seg", _seg("offset", segment))
     part = [*keys, "partition", "_seg"]
-    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*part).orderBy("offset")))
-    counts = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_c"))
+    w_in = Window.partitionBy(*part).orderBy("offset")
+    d = d.withColumns({"_rn": F.row_number().over(w_in),
+                       "_is_last": F.lead(F.col("offset"), 1).over(w_in).isNull()})
+    counts = d.where("_is_last").select(*part, F.col("_rn").alias("_c"))
     w_seg = (Window.partitionBy(*keys).orderBy("partition", "_seg")
              .rowsBetween(Window.unboundedPreceding, -1))
     base = counts.select(*part, F.sum("_c").over(w_seg).alias("_base"))
     return (d.join(base, part, "left")
              .withColumn(out, (F.col("_rn") + F.coalesce(F.col("_base"), F.lit(0))).cast("bigint"))
-             .drop("_seg", "_rn", "_base"))
+             .drop("_seg", "_rn", "_base", "_is_last"))
 
 
 def asof_sums(events: DataFrame, probes: DataFrame, keys, out: str = "total",
