@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import tokens
+from keyloom.functions.times import from_millis
 from keyloom.operators import facts as fact_ops
 from keyloom.plans import common
 from keyloom.session import new_run_dir, shuffle_partitions
 from keyloom.sources.log import dedup_records, read_log_stream, topic_records
 from keyloom.sources.tables import FACT_SCHEMA
 from keyloom.streaming import stateful
+from keyloom.streaming import windows as swin
 from keyloom.streaming.runner import (batch_store_writer, read_batch_store, run_available,
                                       to_topic_folder)
 
@@ -187,14 +189,11 @@ def command_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.parquet(quarantine_path).select(*cols))
 
 
-# ---- sliding windows ------------------------------------------------------
-
-from keyloom.functions.times import from_millis  # noqa: E402
-from keyloom.streaming import windows as swin  # noqa: E402
+# Sliding windows.
 
 # Slack, in event time, for a key's records arriving from a partition whose
 # stream time lags the partitions it used before.
-RETENTION_MS = 3_600_000
+SLACK_MS = 3_600_000
 
 
 def _window_job(spark, run, name, changes, store=True, topic_cols=None, counts=False):
@@ -243,7 +242,7 @@ def _keyed_changes(spark, data_dir, run, size_ms, grace_ms, init, emit, files_pe
     s = (topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch)
          .where(F.col("key").isNotNull() & F.col("value").isNotNull()))
     stamped = _stamped(spark, run, s, grace_ms, files_per_batch)
-    return swin.window_changes(stamped, size_ms, grace_ms is not None, init, emit, RETENTION_MS)
+    return swin.window_changes(stamped, size_ms, grace_ms is not None, init, emit, SLACK_MS)
 
 
 def stream_sliding_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -289,7 +288,7 @@ def _word_window_run(spark, data_dir, run):
     # Counts need no values: the message text is not repeated per token.
     words = stamped.select(F.explode(tokens("value")).alias("key"), "partition", "offset",
                            F.lit(None).cast("string").alias("value"), "ts", "t", "u")
-    changes = swin.window_changes(words, 30_000, True, None, "both", RETENTION_MS)
+    changes = swin.window_changes(words, 30_000, True, None, "both", SLACK_MS)
     return _window_job(spark, run, "word_windows", changes,
                        topic_cols=["key", F.col("rank").cast("string").alias("value"),
                                    F.col("start_ms").alias("window_start_ms")], counts=True)
