@@ -49,3 +49,25 @@ def test_window_plan_stays_in_jvm_and_prunes(spark, small_dir):
 def test_word_count_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(words.word_count_ascii(spark, small_dir))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:string>" in plan
+
+
+def test_batch_jobs_stay_in_jvm_and_never_funnel_to_one_task(spark, small_dir):
+    """No Python evaluation and no single-partition exchange in the batch plans."""
+    from keyloom.plans import facts, lookups, offsets, tables
+    jobs = [windows.sliding_windows, windows.sliding_count, windows.sliding_reduce,
+            windows.sliding_aggregate, windows.sliding_grace, windows.sliding_no_grace,
+            windows.unwindow_updates, windows.late_record_report, windows.window_range,
+            tables.table_latest, tables.topic_compaction, tables.table_group_count,
+            tables.table_aggregate, tables.table_changelog,
+            words.word_count_ascii, words.word_count_literal, words.flat_map_values, words.map_values,
+            words.map_records, words.count_by_key, words.count_by_value, words.count_and_latest,
+            words.redelivery_dedup, words.approx_distinct_keys,
+            lookups.trailing_count, lookups.wordcount_as_of_requests, lookups.window_fetch,
+            lookups.course_lookup, lookups.course_catalog_json,
+            facts.facts_by_type, facts.derive_facts, facts.union_facts, facts.rule_session_facts,
+            offsets.consumer_lag, offsets.resume_from_commits]
+    for job in jobs:
+        plan = plan_text(job(spark, small_dir))
+        for bad in ("PythonUDF", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                    "SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (job.__name__, bad)
