@@ -71,3 +71,17 @@ def test_batch_jobs_stay_in_jvm_and_never_funnel_to_one_task(spark, small_dir):
         for bad in ("PythonUDF", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                     "SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_hot_groups_are_split(spark, small_dir):
+    """Windows partition by (key, time bucket) and stream time by (partition,
+    log segment), never by the key or the topic partition alone."""
+    import re
+    plan = plan_text(windows.sliding_grace(spark, small_dir))
+    specs = re.findall(r"windowspecdefinition\(([^()]*?)(?:,\s*\w+#\d+L? ASC|,\s*specifiedwindowframe)", plan)
+    parts = [re.sub(r"#\d+L?", "", s).replace(" ", "") for s in specs]
+    assert any(p.startswith("key,grp") for p in parts), parts
+    assert any(p.startswith("partition,_seg") for p in parts), parts
+    # A window on the partition alone runs only over the per-segment table
+    # (one row per log segment); no window takes a key's records whole.
+    assert "key" not in parts
