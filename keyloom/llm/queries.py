@@ -12,7 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe
+from keyloom.llm import bpe, url_filter, warc
+from keyloom.session import new_run_dir
+
+#: Rules of the URL report: verdict, host with its subdomains, start of the path.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +42,19 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           ids_sha256("ids").alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judges every page's URL by URL_RULES and, where none fits, by what is decided for its aliases."""
+    pages = _table(spark, data_dir, "pages")
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, url_filter.alias_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page into web archives in the shared run folder and reports what reading them back gives."""
+    folder = new_run_dir(spark, "archives")
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
+    warc.write_archives(pages, folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
