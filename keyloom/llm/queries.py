@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, url_filter, warc
+from keyloom.llm import bpe, near_duplicates, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -58,3 +58,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(pages, folder)
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that each document is in, and whether it stands for its group."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
