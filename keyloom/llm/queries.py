@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, near_duplicates, url_filter, warc
+from keyloom.llm import bpe, embeddings, near_duplicates, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -64,3 +64,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document is in, and whether it stands for its group."""
     found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links at a cosine of 0.9 or more and the group of every embedding, and whether it stands for its group."""
+    found = embeddings.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
