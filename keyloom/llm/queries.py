@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, embeddings, near_duplicates, url_filter, warc
+from keyloom.llm import bpe, embeddings, near_duplicates, quality, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -70,3 +70,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links at a cosine of 0.9 or more and the group of every embedding, and whether it stands for its group."""
     found = embeddings.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether the quality rules keep it."""
+    judged = quality.judge_documents(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         F.size(F.coalesce("removed_lines", F.array().cast("array<int>"))).alias("n_removed_lines"), "removed_words")
