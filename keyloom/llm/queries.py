@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, embeddings, near_duplicates, quality, url_filter, warc
+from keyloom.llm import bpe, embeddings, near_duplicates, personal_data, quality, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -77,3 +77,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_documents(_table(spark, data_dir, "documents"), keep=["doc_id"])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          F.size(F.coalesce("removed_lines", F.array().cast("array<int>"))).alias("n_removed_lines"), "removed_words")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and positions of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    certain = [k.name for k in personal_data.CERTAIN]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, certain),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(certain))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
