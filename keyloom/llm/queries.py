@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, embeddings, near_duplicates, personal_data, quality, url_filter, warc
+from keyloom.llm import bpe, embeddings, line_overlap, mixing, near_duplicates, personal_data, quality, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -88,3 +88,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, certain),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(certain))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that it shares with an earlier one."""
+    found = line_overlap.remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed_lines"), "removed_lines", "text")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated so that sources weigh as the square roots of their sizes, in random order."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"))
