@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, embeddings, line_overlap, mixing, near_duplicates, personal_data, quality, url_filter, warc
+from keyloom.llm import bpe, embeddings, line_overlap, mixing, near_duplicates, personal_data, quality, repeated_bytes, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -99,3 +99,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents repeated so that sources weigh as the square roots of their sizes, in random order."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that the corpus repeats."""
+    found = repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, r: a + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
