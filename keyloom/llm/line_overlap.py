@@ -143,7 +143,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents without the lines of ``repeated_lines``, with ``removed_lines`` (null if none)."""
-    found = repeated_lines(docs, doc_id, text, least_words)
-    rows = docs.drop("removed_lines").withColumn("version", F.xxhash64(text))
-    joined = join_by_hash(rows, found, [doc_id, "version"], "left").withColumn(text, without_lines(F.col(text), F.col("removed_lines")))
+    found = repeated_lines(docs, doc_id, text, least_words).withColumnRenamed("version", "_version")
+    rows = docs.drop("removed_lines").withColumn("_version", F.xxhash64(text))
+    joined = join_by_hash(rows, found, [doc_id, "_version"], "left").withColumn(text, without_lines(F.col(text), F.col("removed_lines")))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"], "removed_lines")

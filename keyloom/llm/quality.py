@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from keyloom.llm.components import join_by_hash
+from keyloom.llm.components import checkpointed, join_by_hash
 from keyloom.llm.words import BREAKS, find_words, portions
 
 SYMBOLS = np.zeros(256, bool)
@@ -105,19 +105,21 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     once.  Rows are named by their id and the hash of their text; repeated rows
     share an entry, rows without an id and those that keep all lines have none.
     """
-    normal = F.transform(F.split(text, "\n"), lambda l: F.trim(F.regexp_replace(F.regexp_replace(F.lower(l), r"[0-9]", "0"), r"\s+", " ")))
-    longest = F.slice(F.sort_array(F.array_distinct(F.transform("normal", lambda l: F.named_struct(F.lit("n"), F.length(l), F.lit("h"), F.xxhash64(l)))), False), 1, 2)
-    rows = (docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), normal.alias("normal"))
-            .where("id is not null"))
-    lines = (rows.select("id", "text_hash", "host", longest.alias("longest"), F.posexplode("normal").alias("position", "text"))
-             .where("text != ''")
-             .select("id", "text_hash", "host", "position", F.xxhash64("text").alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words"), "longest"))
-    other = F.when(F.col("longest")[0]["h"] != F.col("line"), F.col("longest")[0]["h"]).otherwise(F.get("longest", F.lit(1))["h"])
-    spread = (lines.select("host", "line", F.coalesce(other, F.lit(0)).alias("other")).distinct()
+    spaced = lambda l: F.trim(F.regexp_replace(F.translate(F.lower(l), "123456789", "0" * 9), r"[\x20\x09-\x0D]+", " "))
+    words = lambda l: F.length(l) - F.length(F.replace(l, F.lit(" "), F.lit(""))) + 1
+    marked = F.transform(F.transform(F.split(text, "\n"), spaced),
+                         lambda l: F.named_struct(F.lit("n"), F.length(l), F.lit("h"), F.xxhash64(l), F.lit("words"), words(l)))
+    longest = F.slice(F.sort_array(F.array_distinct("marked"), False), 1, 2)["h"]
+    lines = (docs.where(F.col(doc_id).isNotNull())
+             .select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), marked.alias("marked"))
+             .select("id", "text_hash", "host", longest.alias("longest"), F.posexplode("marked").alias("position", "mark")).where("mark.n > 0"))
+    other = F.when(F.col("longest")[0] != F.col("mark.h"), F.col("longest")[0]).otherwise(F.get("longest", F.lit(1)))
+    lines = checkpointed(lines.select("id", "text_hash", "host", "position", F.col("mark.h").alias("line"), "mark.words", F.coalesce(other, F.lit(0)).alias("other")))
+    spread = (lines.select("host", "line", "other").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents))
     hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).agg(F.count("*").alias("size"))
     above = join_by_hash(spread, hosts, ["host"]).where(F.col("n") > most_share * F.col("size")).select("host", "line")
-    removed = join_by_hash(lines.drop("longest"), above, ["host", "line"]).groupBy("id", "text_hash").agg(
+    removed = join_by_hash(lines.drop("other"), above, ["host", "line"]).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("position", "words")).alias("removed"))
     return removed.select(F.col("id").alias(doc_id), "text_hash", F.col("removed.position").alias("removed_lines"),
                           F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: a + x["words"]).alias("removed_words"))
@@ -131,13 +133,14 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     three-word runs.  kept is false for those, and for documents of whose words
     less than LEAST_LEFT are left without the host's boilerplate lines.
     """
-    rest = [c for c in (docs.columns if keep is None else keep) if c not in ("text_hash", "removed_lines", "removed_words")]
-    measured = measure_documents(docs.withColumn("text_hash", F.xxhash64(text)), text, [*rest, "text_hash"])
-    found = join_by_hash(measured, boilerplate_lines(docs, doc_id, text, host), [doc_id, "text_hash"], "left")
+    rest = [c for c in (docs.columns if keep is None else keep) if c not in ("removed_lines", "removed_words")]
+    measured = measure_documents(docs.withColumn("_text_hash", F.xxhash64(text)), text, [*rest, "_text_hash"])
+    lines = boilerplate_lines(docs, doc_id, text, host).withColumnRenamed("text_hash", "_text_hash")
+    found = join_by_hash(measured, lines, [doc_id, "_text_hash"], "left")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lost = F.coalesce("removed_words", F.lit(0).cast("long"))
     return (found.withColumns({"base_failed": failed, "removed_words": lost,
-                               "kept": ~failed & (F.col("n_words") - lost >= LEAST_LEFT * F.col("n_words"))}).drop("text_hash"))
+                               "kept": ~failed & (F.col("n_words") - lost >= LEAST_LEFT * F.col("n_words"))}).drop("_text_hash"))
 
 
 def without_lines(text: Column, removed: Column) -> Column:

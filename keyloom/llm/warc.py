@@ -162,11 +162,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     attempt and renames the file when it is complete, so a repeated task
     replaces its own archives.  An empty table writes no archive.
     """
+    uri = folder if ":" in folder else f"file://{folder}"
+    target, base = fs.FileSystem.from_uri(uri)
+    target.create_dir(base, recursive=True)
     rows = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
     rows = mark_revisits(rows).sortWithinPartitions("page_id", "payload_digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        store, base = fs.FileSystem.from_uri(uri)
         task, records, size, count = TaskContext.get(), [], 0, 0
 
         def close() -> None:
@@ -176,7 +179,6 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
                 file.write(pack_archive(records))
             store.move(partial, f"{base}/{name}.warc.zst")
 
-        store.create_dir(base, recursive=True)
         for batch in batches:
             for row in zip(*[batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "payload_digest", "refers_to")]):
                 records.append(build_record(*row, date))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to this many bytes; a longer text stands alone.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 BREAKS = np.zeros(256, bool)
 BREAKS[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)

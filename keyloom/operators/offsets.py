@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordered import LOG_SEGMENT
-
-# Largest number of commit rows sent whole to every task of a join.
-BROADCAST_ROWS = 1_000_000
+from keyloom.session import path_exists
 
 
 def latest_commits(offsets: DataFrame) -> DataFrame:
@@ -39,18 +37,10 @@ def records_after_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per commit, the records of its topic partition at or after its offset.
 
     The join key (topic, partition) has few values, so a shuffle join on it
-    would put a whole partition's records in one task.  When the commit
-    table is small (checked by counting it) it is broadcast; otherwise each
-    commit is copied to the offset segments it reaches and joined on
-    (topic, partition, segment), which spreads records evenly.
+    would put a whole partition's records in one task.  Each commit is copied
+    to the offset segments it reaches and joined on (topic, partition,
+    segment), which spreads records evenly.
     """
-    n = commits.count()
-    if n <= BROADCAST_ROWS:
-        return records.join(F.broadcast(commits),
-                            (records["topic"] == commits["topic"]) & (records["partition"] == commits["partition"])
-                            & (records["offset"] >= commits["committed_offset"]), "inner") \
-            .select(commits["group_id"], records["topic"], records["partition"], records["offset"],
-                    records["key"], records["value"])
     ends = records.groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
     segs = (commits.join(ends, ["topic", "partition"])
                    .withColumn("_seg", F.explode(F.sequence(
@@ -80,10 +70,10 @@ def consume_batches(spark: SparkSession, records: DataFrame, commits_path: str,
     import uuid
 
     run_id = uuid.uuid4().hex
-    try:
+    if path_exists(spark, commits_path):
         commits = spark.read.parquet(commits_path).where(F.col("group_id") == group_id)
         pos = commits.groupBy("partition").agg(F.max("next_offset").alias("start"))
-    except Exception:  # no commit written yet: start at the earliest offset
+    else:  # no commit written yet: start at the earliest offset
         pos = spark.createDataFrame([], "partition int, start bigint")
     ranked = (records.join(pos, "partition", "left")
                      .withColumn("start", F.coalesce(F.col("start"), F.lit(0)).cast("bigint"))

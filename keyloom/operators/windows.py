@@ -119,9 +119,12 @@ def window_table(recs: DataFrame, size_ms: int, lateness: bool = False,
     pts = rows.groupBy("key", "grp", "pos").agg(*aggs)
 
     w = Window.partitionBy("key", "grp").orderBy("pos")
+    # Differences of running sums: a frame with two moving ends would be summed
+    # anew for every row.
+    until = lambda end: F.coalesce(F.sum("cnt").over(w.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
     frames = {
-        "cnt_l": F.sum("cnt").over(w.rangeBetween(-D, 0)),
-        "cnt_r": F.sum("cnt").over(w.rangeBetween(1, D + 1)),
+        "cnt_l": until(0) - until(-D - 1),
+        "cnt_r": until(D + 1) - until(0),
         "next_here": F.sum("cnt").over(w.rangeBetween(D + 1, D + 1)),
     }
     if lateness:

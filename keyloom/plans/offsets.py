@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.operators import offsets as ops
 from keyloom.plans import common
@@ -34,6 +35,8 @@ SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic
 """
 
 GROUP_ID = "s1-consumer"
+# Polls of each partition between two commits.
+POLLS_PER_RUN = 1000
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +46,19 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer group, the records after its latest committed position."""
     commits = ops.latest_commits(common.offsets(spark, data_dir))
-    records = common.log(spark, data_dir).select("topic", "partition", "offset", "key", "value").distinct()
-    return ops.records_after_commits(commits, records)
+    # What every group has read goes before copies are removed.
+    lowest = commits.groupBy("topic", "partition").agg(F.min("committed_offset").alias("_lowest"))
+    unread = (common.log(spark, data_dir).select("topic", "partition", "offset", "key", "value")
+              .join(lowest, ["topic", "partition"]).where(F.col("offset") >= F.col("_lowest")).drop("_lowest"))
+    return ops.records_after_commits(commits, unread.distinct())
 
 
 def incremental_consume(spark: SparkSession, data_dir: str, max_records: int = 50,
-                        polls_per_run: int | None = None) -> DataFrame:
+                        polls_per_run: int = POLLS_PER_RUN) -> DataFrame:
     """Consume s1 under a consumer group in polls of at most ``max_records``
-    records per partition, committing after each poll, run after run until
-    the log is exhausted; returns everything consumed."""
+    records per partition.  Each run takes ``polls_per_run`` polls and commits
+    before the next one starts, until the log is exhausted; returns everything
+    consumed."""
     run = new_run_dir(spark, "incremental_consume")
     commits, out = f"{run}/commits", f"{run}/consumed"
     recs = common.records(spark, data_dir, "s1", columns=("key", "value"))

@@ -31,19 +31,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet files in ``folder`` from the earliest file.
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the Parquet files at ``path`` from the earliest file.
 
-    The schema is fixed, nothing is inferred.  ``glob`` restricts the files
-    read (for a folder that holds other tables as well).
+    ``path`` names a file, a folder of part files, or a pattern of either.
+    The schema is fixed, nothing is inferred.
     """
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def topic_records(log: DataFrame, topic: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streaming jobs: read the log as a stream, transform, and write topic
 folders and stores that later lookups read.
 
-Each job runs to the end of the available input (see ``runner``) in a
-fresh run folder below ``spark.checkpoint.dir`` and returns the written
-result read back as a batch DataFrame.  Duplicate deliveries are removed
+Each job runs to the end of the available input (see ``runner``) and returns
+the written result read back as a batch DataFrame.  It works in ``run_dir``:
+called again with the same folder, it goes on where it stopped, and
+``runner.open_store`` finds its stores there.  Without one it takes a fresh
+folder below ``spark.checkpoint.dir``.  Duplicate deliveries are removed
 with streaming deduplication on (partition, offset), whose state lives in
 the checkpoint, so a restarted query neither loses nor repeats a record.
 """
@@ -18,12 +20,12 @@ from keyloom.functions.times import from_millis
 from keyloom.operators import facts as fact_ops
 from keyloom.plans import common
 from keyloom.session import new_run_dir, shuffle_partitions
-from keyloom.sources.log import dedup_records, read_log_stream, topic_records
+from keyloom.sources.log import LOG_SCHEMA, dedup_records, read_log_stream, topic_records
 from keyloom.sources.tables import FACT_SCHEMA
 from keyloom.streaming import stateful
 from keyloom.streaming import windows as swin
-from keyloom.streaming.runner import (batch_store_writer, read_batch_store, run_available,
-                                      to_topic_folder)
+from keyloom.streaming.runner import (batch_store_writer, read_batch_store, read_written,
+                                      run_available, to_topic_folder)
 
 
 def topic_stream(spark: SparkSession, data_dir: str, topic: str, dedup: bool = True,
@@ -32,42 +34,43 @@ def topic_stream(spark: SparkSession, data_dir: str, topic: str, dedup: bool = T
 
     ``files_per_batch`` bounds the log files read per micro-batch.
     """
-    s = topic_records(read_log_stream(spark, data_dir, glob=common.LOG_GLOB,
+    s = topic_records(read_log_stream(spark, common.log_path(data_dir),
                                       max_files_per_trigger=files_per_batch), topic).drop("topic")
     return dedup_records(s, ("partition", "offset")) if dedup else s
 
 
-def _records_job(spark, data_dir, topic, name, transform, columns, folder):
-    run = new_run_dir(spark, name)
+def _records_job(spark, data_dir, topic, name, transform, columns, folder, run_dir):
+    run = run_dir or new_run_dir(spark, name)
     out = transform(topic_stream(spark, data_dir, topic)).select(*columns)
     to_topic_folder(out, f"{run}/topics/{folder}", f"{run}/checkpoints/{folder}")
-    return spark.read.parquet(f"{run}/topics/{folder}").select(*columns)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LOG_SCHEMA if f.name in columns)
+    return read_written(spark, f"{run}/topics/{folder}", schema).select(*columns)
 
 
 _ENVELOPE = ["partition", "offset", "key", "value", "ts"]
 
 
-def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scan(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """s2 read as a stream from the earliest offset with the fixed schema."""
-    return _records_job(spark, data_dir, "s2", "stream_scan", lambda s: s, _ENVELOPE, "s2_scan")
+    return _records_job(spark, data_dir, "s2", "stream_scan", lambda s: s, _ENVELOPE, "s2_scan", run_dir)
 
 
-def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sink(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """s2 appended from a stream to a topic folder, exactly once."""
-    return _records_job(spark, data_dir, "s2", "topic_sink", lambda s: s, _ENVELOPE, "s2_copy")
+    return _records_job(spark, data_dir, "s2", "topic_sink", lambda s: s, _ENVELOPE, "s2_copy", run_dir)
 
 
-def stream_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_uppercase(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """s1 values upper-cased on a stream and appended to a topic folder."""
     return _records_job(spark, data_dir, "s1", "stream_uppercase",
-                        lambda s: s.withColumn("value", F.upper("value")), _ENVELOPE, "s1_upper")
+                        lambda s: s.withColumn("value", F.upper("value")), _ENVELOPE, "s1_upper", run_dir)
 
 
-def stream_uppercase_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_uppercase_keyed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each s1 record mapped to (same key, upper-cased value) into topic s1_uppercase."""
     return _records_job(spark, data_dir, "s1", "stream_uppercase_keyed",
                         lambda s: s.withColumns({"key": F.col("key"), "value": F.upper("value")}),
-                        ["partition", "offset", "key", "value"], "s1_uppercase")
+                        ["partition", "offset", "key", "value"], "s1_uppercase", run_dir)
 
 
 def _store_job(spark, run, name, updates, key_cols, value_cols, schema):
@@ -77,17 +80,17 @@ def _store_job(spark, run, name, updates, key_cols, value_cols, schema):
     return read_batch_store(spark, path, key_cols, value_cols, schema)
 
 
-def materialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_store(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-key count of s1 kept as the store ``key_count``, updated per batch."""
-    run = new_run_dir(spark, "materialize_store")
+    run = run_dir or new_run_dir(spark, "materialize_store")
     s = topic_stream(spark, data_dir, "s1").where(F.col("key").isNotNull() & F.col("value").isNotNull())
     updates = s.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
     return _store_job(spark, run, "key_count", updates, ["key"], ["count"], "key string, count bigint")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Word count of s1 as a stream into the store ``word_count``."""
-    run = new_run_dir(spark, "stream_word_count")
+    run = run_dir or new_run_dir(spark, "stream_word_count")
     s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("value").isNotNull())
     updates = (s.select(F.explode(tokens("value")).alias("token"))
                 .groupBy("token").agg(F.count(F.lit(1)).alias("count")))
@@ -102,28 +105,28 @@ def _latest_updates(spark, data_dir, topic, files_per_batch=None):
         F.max(F.col("value").isNotNull()).alias("ever"))
 
 
-def stream_table_latest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table_latest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """s2 read as a changelog stream into a latest-value store; deleted keys absent."""
-    run = new_run_dir(spark, "stream_table_latest")
+    run = run_dir or new_run_dir(spark, "stream_table_latest")
     store = _store_job(spark, run, "table_latest",
                        _latest_updates(spark, data_dir, "s2", files_per_batch).select("key", F.col("last.value").alias("value")),
                        ["key"], ["value"], "key string, value string")
     return store.where(F.col("value").isNotNull())
 
 
-def stream_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_table_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """s2 read as a changelog stream, regrouped by key and counted: 1 while the
     key holds a value, 0 once deleted."""
-    run = new_run_dir(spark, "stream_table_count")
+    run = run_dir or new_run_dir(spark, "stream_table_count")
     upd = _latest_updates(spark, data_dir, "s2").where("ever").select(
         "key", F.col("last.value").isNotNull().cast("bigint").alias("count"))
     return _store_job(spark, run, "table_count", upd, ["key"], ["count"], "key string, count bigint")
 
 
-def stream_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Running count per s1 key; every update written as text to a topic folder
     and the final counts kept as the store ``key_count``."""
-    run = new_run_dir(spark, "stream_count")
+    run = run_dir or new_run_dir(spark, "stream_count")
     s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     updates = stateful.running_counts(s)
     store_path = f"{run}/stores/key_count"
@@ -138,41 +141,40 @@ def stream_count(spark: SparkSession, data_dir: str, files_per_batch: int | None
 
     run_available(updates.writeStream.outputMode("append").foreachBatch(write),
                   f"{run}/checkpoints/s1_counts")
-    return spark.read.parquet(topic_path).select("key", "value")
+    return read_written(spark, topic_path, "key string, value string").select("key", "value")
 
 
-def stream_table_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """s1 read as a changelog table, each key folded with an append adder and a
     remove-every-occurrence subtractor; every change written to a topic folder."""
-    run = new_run_dir(spark, "stream_table_aggregate")
+    run = run_dir or new_run_dir(spark, "stream_table_aggregate")
     s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("key").isNotNull())
     changes = stateful.append_remove_changes(s)
     folder = f"{run}/topics/s1_aggregate"
     to_topic_folder(changes, folder, f"{run}/checkpoints/s1_aggregate")
-    return spark.read.parquet(folder).select("partition", "offset", "phase", "key", "value")
+    return read_written(spark, folder, "partition int, offset long, phase string, key string, value string")
 
 
-def stream_derive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_derive_facts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The player-moves rule with moves arriving as a stream against the static
     clock facts; derived facts are appended to a table."""
-    run = new_run_dir(spark, "stream_derive_facts")
+    run = run_dir or new_run_dir(spark, "stream_derive_facts")
     facts = common.facts(spark, data_dir)
     clocks = fact_ops.facts_of_type(facts, fact_ops.CLOCK_TYPE).select(F.col("fact_seq").alias("clock_seq"))
-    moves = (spark.readStream.schema(FACT_SCHEMA).option("pathGlobFilter", "game_facts*.parquet")
-                  .parquet(data_dir))
+    moves = spark.readStream.schema(FACT_SCHEMA).parquet(f"{data_dir}/game_facts*.parquet")
     moves = fact_ops.facts_of_type(moves, fact_ops.MOVE_TYPE).select(F.col("fact_seq").alias("move_seq"))
     pairs = fact_ops.all_pairs(clocks, moves, shuffle_partitions(spark))
     derived = pairs.select(F.lit(fact_ops.DERIVED_TYPE).alias("fact_type"), F.lit("d").alias("data"),
                            "clock_seq", "move_seq")
     folder = f"{run}/tables/derived_facts"
     to_topic_folder(derived, folder, f"{run}/checkpoints/derived_facts")
-    return spark.read.parquet(folder).select("fact_type", "data", "clock_seq", "move_seq")
+    return read_written(spark, folder, "fact_type string, data string, clock_seq long, move_seq long")
 
 
-def command_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def command_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Game commands of s3 parsed and validated on a stream: valid commands go to
     a facts table, the rest with their reason to a quarantine table."""
-    run = new_run_dir(spark, "command_ingest")
+    run = run_dir or new_run_dir(spark, "command_ingest")
     parsed = fact_ops.parse_commands(topic_stream(spark, data_dir, "s3"))
     facts_path, quarantine_path = f"{run}/tables/commands", f"{run}/tables/quarantine"
 
@@ -183,10 +185,10 @@ def command_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.unpersist()
 
     run_available(parsed.writeStream.outputMode("append").foreachBatch(write), f"{run}/checkpoints/commands")
-    cols = ["partition", "offset", "fact_type", "game_id", "player_id", "position", "direction",
-            "valid", "reason"]
-    return spark.read.parquet(facts_path).select(*cols).unionByName(
-        spark.read.parquet(quarantine_path).select(*cols))
+    schema = ("partition int, offset long, fact_type string, game_id string, player_id string, "
+              "position struct<x:long,y:long>, direction string, valid boolean, reason string")
+    accepted, rejected = (read_written(spark, p, schema).drop("batch_id") for p in (facts_path, quarantine_path))
+    return accepted.unionByName(rejected)
 
 
 # Sliding windows.
@@ -196,13 +198,13 @@ def command_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 SLACK_MS = 3_600_000
 
 
-def _window_job(spark, run, name, changes, store=True, topic_cols=None, counts=False):
+def _window_job(spark, run, name, changes, store=True, topic_cols=None, counts=False, updates=None):
     """Run stage 2; write W rows to the window store and updates to a topic.
 
     With ``counts`` the updates are the count updates expanded from W rows,
     otherwise the U rows.
     """
-    store_path, topic_path = f"{run}/stores/{name}", f"{run}/topics/{name}_updates"
+    store_path, topic_path = f"{run}/stores/{name}", f"{run}/topics/{updates or name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -245,38 +247,38 @@ def _keyed_changes(spark, data_dir, run, size_ms, grace_ms, init, emit, files_pe
     return swin.window_changes(stamped, size_ms, grace_ms is not None, init, emit, SLACK_MS)
 
 
-def stream_sliding_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_sliding_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Records per s1 key and 30 s window with 1 s grace, kept as a window store."""
-    run = new_run_dir(spark, "stream_sliding_count")
+    run = run_dir or new_run_dir(spark, "stream_sliding_count")
     changes = _keyed_changes(spark, data_dir, run, 30_000, 1_000, None, "store", files_per_batch)
     store_path, _ = _window_job(spark, run, "sliding_count", changes)
     return _window_store(spark, store_path).drop("value")
 
 
-def stream_sliding_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_sliding_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Every 30 s window-count update of s1 (no grace) written as (key, count
     text) to a topic folder; the windows are kept as a store."""
-    run = new_run_dir(spark, "stream_sliding_updates")
+    run = run_dir or new_run_dir(spark, "stream_sliding_updates")
     changes = _keyed_changes(spark, data_dir, run, 30_000, 0, None, "both", files_per_batch)
     _, topic_path = _window_job(spark, run, "sliding_updates", changes,
                                 topic_cols=["key", F.col("rank").cast("string").alias("value")], counts=True)
-    return spark.read.parquet(topic_path).select("key", "value")
+    return read_written(spark, topic_path, "key string, value string").select("key", "value")
 
 
-def stream_sliding_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_reduce(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every update of the 15 s window concatenation of s1 values (1 s grace),
     keyed by window, written to a topic folder."""
-    run = new_run_dir(spark, "stream_sliding_reduce")
+    run = run_dir or new_run_dir(spark, "stream_sliding_reduce")
     changes = _keyed_changes(spark, data_dir, run, 15_000, 1_000, "", "prefixes")
     _, topic_path = _window_job(spark, run, "sliding_reduce", changes, store=False,
                                 topic_cols=["key", from_millis("start_ms").alias("window_start"),
                                             from_millis("end_ms").alias("window_end"), "value"])
-    return spark.read.parquet(topic_path).select("key", "window_start", "window_end", "value")
+    return read_written(spark, topic_path, "key string, window_start timestamp, window_end timestamp, value string").drop("batch_id")
 
 
-def stream_sliding_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_sliding_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Append fold from '' per s1 key and 30 s window (no grace), kept as a store."""
-    run = new_run_dir(spark, "stream_sliding_aggregate")
+    run = run_dir or new_run_dir(spark, "stream_sliding_aggregate")
     changes = _keyed_changes(spark, data_dir, run, 30_000, 0, "", "store", files_per_batch)
     store_path, _ = _window_job(spark, run, "sliding_aggregate", changes)
     return _window_store(spark, store_path).select("key", "window_start", "window_end", "value")
@@ -291,21 +293,21 @@ def _word_window_run(spark, data_dir, run):
     changes = swin.window_changes(words, 30_000, True, None, "both", SLACK_MS)
     return _window_job(spark, run, "word_windows", changes,
                        topic_cols=["key", F.col("rank").cast("string").alias("value"),
-                                   F.col("start_ms").alias("window_start_ms")], counts=True)
+                                   F.col("start_ms").alias("window_start_ms")], counts=True, updates="s2_words")
 
 
-def word_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_sliding(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Word tokens of s1 counted per token and 30 s window (no grace) on a
     stream; windows kept as a store, every update written to topic s2_words."""
-    run = new_run_dir(spark, "word_count_sliding")
+    run = run_dir or new_run_dir(spark, "word_count_sliding")
     store_path, _ = _word_window_run(spark, data_dir, run)
     return _window_store(spark, store_path, "token").drop("value")
 
 
-def sliding_word_table_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_word_table_chain(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The windowed word updates topic read back as a changelog table keyed by
     token and counted per token into a store."""
-    run = new_run_dir(spark, "sliding_word_table_chain")
+    run = run_dir or new_run_dir(spark, "sliding_word_table_chain")
     _, topic_path = _word_window_run(spark, data_dir, run)
     updates = (spark.readStream.schema("key string, value string, window_start_ms long, batch_id int")
                     .parquet(topic_path))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from keyloom.session import path_exists
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start ``writer`` with ``availableNow`` and wait until it has stopped."""
@@ -43,13 +45,26 @@ def batch_store_writer(path: str, key_cols=None):
     return write
 
 
-def read_batch_store(spark: SparkSession, path: str, key_cols, value_cols, schema: str | None = None) -> DataFrame:
-    """Current store contents: per key, the columns written by its last batch."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # the stream had no input: the store is empty
-        if schema is None:
-            raise
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job wrote to ``path``; empty if it had no input and wrote nothing."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_batch_store(spark: SparkSession, path: str, key_cols, value_cols, schema: str) -> DataFrame:
+    """Current store contents: per key, the columns written by its last batch."""
+    df = read_written(spark, path, f"{schema}, batch_id long")
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id")).alias("_v")
     return df.groupBy(*key_cols).agg(latest).select(*key_cols, "_v.*")
+
+
+def open_store(spark: SparkSession, run_dir: str, name: str, key_cols) -> DataFrame:
+    """The store ``name`` that a job keeps in its run folder, as it is now.
+
+    Raises if the job has no such store.
+    """
+    df = spark.read.parquet(f"{run_dir}/stores/{name}")
+    values = [c for c in df.columns if c not in (*key_cols, "batch_id")]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return df.groupBy(*key_cols).agg(latest).select(*key_cols, "_v.*")
