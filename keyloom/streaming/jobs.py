@@ -12,7 +12,7 @@ the checkpoint, so a restarted query neither loses nor repeats a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import tokens
@@ -193,124 +193,112 @@ def command_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = Non
 
 # Sliding windows.
 
-# Slack, in event time, for a key's records arriving from a partition whose
-# stream time lags the partitions it used before.
-SLACK_MS = 3_600_000
+def _bounds() -> list[Column]:
+    return [from_millis("start_ms").alias("window_start"), from_millis("end_ms").alias("window_end")]
 
 
-def _window_job(spark, run, name, changes, store=True, topic_cols=None, counts=False, updates=None):
-    """Run stage 2; write W rows to the window store and updates to a topic.
+def _window_job(spark, data_dir, run, name, size_ms, grace_ms, value=None, updates=None, topic=None,
+                words=False, files_per_batch=None):
+    """Count s1 in sliding windows; keep the changed windows as store ``name``.
 
-    With ``counts`` the updates are the count updates expanded from W rows,
-    otherwise the U rows.
+    ``value`` is a column made from each window's items; ``updates`` turns
+    changed windows into the rows of the output folder ``topic``.
     """
-    store_path, topic_path = f"{run}/stores/{name}", f"{run}/topics/{updates or name}"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if store:
-            (batch.where(F.col("kind") == "W").select("key", "start_ms", "end_ms", "count", "value")
-                  .write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}"))
-        if topic_cols:
-            ups = swin.count_update_rows(batch) if counts else batch.where(F.col("kind") == "U")
-            ups.select(*topic_cols).write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
-        batch.unpersist()
-
-    run_available(changes.writeStream.outputMode("append").foreachBatch(write),
-                  f"{run}/checkpoints/{name}")
-    return store_path, topic_path
+    keep = F.col("value").isNotNull() if words else F.col("key").isNotNull() & F.col("value").isNotNull()
+    records = (topic_stream(spark, data_dir, "s1", dedup=False, files_per_batch=files_per_batch).where(keep))
+    split = None
+    if words:  # counts need no values: the message text is not repeated per token
+        split = lambda rows: rows.select(F.explode(tokens("value")).alias("key"), "partition", "offset",
+                                         F.lit(None).cast("string").alias("value"), "t", "u")
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        (changes.select("key", "start_ms", "end_ms", "count", (F.lit(None).cast("string") if value is None else value).alias("value"))
+                .write.mode("overwrite").parquet(f"{run}/stores/{name}/batch_id={batch_id}"))
+        if updates:
+            updates(changes).write.mode("overwrite").parquet(f"{run}/topics/{topic}/batch_id={batch_id}")
+
+    process = swin.window_batches(f"{run}/state/{name}", size_ms, grace_ms, write,
+                                  with_items=value is not None, split=split)
+    run_available(records.writeStream.outputMode("append").foreachBatch(process), f"{run}/checkpoints/{name}")
+
+
+def _window_store(spark, run, name, key_name="key"):
+    st = read_batch_store(spark, f"{run}/stores/{name}", ["key", "start_ms"], ["end_ms", "count", "value"],
+                          "key string, start_ms long, end_ms long, count long, value string")
+    return st.select(F.col("key").alias(key_name), *_bounds(), "count", "value")
 
 
-def _window_store(spark, store_path, key_name="key"):
-    st = read_batch_store(spark, store_path, ["key", "start_ms"], ["end_ms", "count", "value"],
-                          "key string, start_ms long, end_ms long, count long, value string")
-    return st.select(F.col("key").alias(key_name), from_millis("start_ms").alias("window_start"),
-                     from_millis("end_ms").alias("window_end"), "count", "value")
+def _new_counts(changes: DataFrame) -> DataFrame:
+    """One (key, count text) per record that a window newly takes."""
+    counts = F.sequence(F.col("known") + 1, F.col("count")).cast("array<string>")
+    return changes.select("key", F.explode(counts).alias("value"))
 
 
-def _stamped(spark, run, records, grace_ms, files_per_batch=None):
-    """Stage 1 as its own query: records stamped with their stream-time
-    threshold, appended exactly once to a folder that stage 2 streams from
-    (one stateful stage per query)."""
-    folder = f"{run}/topics/stamped"
-    to_topic_folder(swin.stamp_stream_time(records, grace_ms), folder, f"{run}/checkpoints/stamped")
-    reader = spark.readStream.schema(swin.STAMPED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+def _joined(items) -> Column:
+    return F.array_join(F.transform(items, lambda it: it["value"]), "")
 
 
-def _keyed_changes(spark, data_dir, run, size_ms, grace_ms, init, emit, files_per_batch=None):
-    s = (topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch)
-         .where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-    stamped = _stamped(spark, run, s, grace_ms, files_per_batch)
-    return swin.window_changes(stamped, size_ms, grace_ms is not None, init, emit, SLACK_MS)
+def _new_prefixes(changes: DataFrame) -> DataFrame:
+    """One concatenation up to each record that a window newly takes."""
+    until = F.transform(F.sequence(F.col("known") + 1, F.col("count")),
+                        lambda n: _joined(F.slice("items", F.lit(1), n.cast("int"))))
+    return changes.select("key", *_bounds(), F.explode(until).alias("value"))
 
 
 def stream_sliding_count(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Records per s1 key and 30 s window with 1 s grace, kept as a window store."""
     run = run_dir or new_run_dir(spark, "stream_sliding_count")
-    changes = _keyed_changes(spark, data_dir, run, 30_000, 1_000, None, "store", files_per_batch)
-    store_path, _ = _window_job(spark, run, "sliding_count", changes)
-    return _window_store(spark, store_path).drop("value")
+    _window_job(spark, data_dir, run, "sliding_count", 30_000, 1_000, files_per_batch=files_per_batch)
+    return _window_store(spark, run, "sliding_count").drop("value")
 
 
 def stream_sliding_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Every 30 s window-count update of s1 (no grace) written as (key, count
     text) to a topic folder; the windows are kept as a store."""
     run = run_dir or new_run_dir(spark, "stream_sliding_updates")
-    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, None, "both", files_per_batch)
-    _, topic_path = _window_job(spark, run, "sliding_updates", changes,
-                                topic_cols=["key", F.col("rank").cast("string").alias("value")], counts=True)
-    return read_written(spark, topic_path, "key string, value string").select("key", "value")
+    _window_job(spark, data_dir, run, "sliding_updates", 30_000, 0, updates=_new_counts, topic="s1_window_counts",
+                files_per_batch=files_per_batch)
+    return read_written(spark, f"{run}/topics/s1_window_counts", "key string, value string").select("key", "value")
 
 
-def stream_sliding_reduce(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_sliding_reduce(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Every update of the 15 s window concatenation of s1 values (1 s grace),
     keyed by window, written to a topic folder."""
     run = run_dir or new_run_dir(spark, "stream_sliding_reduce")
-    changes = _keyed_changes(spark, data_dir, run, 15_000, 1_000, "", "prefixes")
-    _, topic_path = _window_job(spark, run, "sliding_reduce", changes, store=False,
-                                topic_cols=["key", from_millis("start_ms").alias("window_start"),
-                                            from_millis("end_ms").alias("window_end"), "value"])
-    return read_written(spark, topic_path, "key string, window_start timestamp, window_end timestamp, value string").drop("batch_id")
+    _window_job(spark, data_dir, run, "sliding_reduce", 15_000, 1_000, value=_joined(F.col("items")), updates=_new_prefixes,
+                topic="s1_window_values", files_per_batch=files_per_batch)
+    schema = "key string, window_start timestamp, window_end timestamp, value string"
+    return read_written(spark, f"{run}/topics/s1_window_values", schema).drop("batch_id")
 
 
 def stream_sliding_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Append fold from '' per s1 key and 30 s window (no grace), kept as a store."""
     run = run_dir or new_run_dir(spark, "stream_sliding_aggregate")
-    changes = _keyed_changes(spark, data_dir, run, 30_000, 0, "", "store", files_per_batch)
-    store_path, _ = _window_job(spark, run, "sliding_aggregate", changes)
-    return _window_store(spark, store_path).select("key", "window_start", "window_end", "value")
+    in_log_order = F.array_sort(F.transform("items", lambda it: F.named_struct(
+        F.lit("partition"), it["partition"]["partition"], F.lit("offset"), it["offset"], F.lit("value"), it["value"])))
+    _window_job(spark, data_dir, run, "sliding_aggregate", 30_000, 0, value=_joined(in_log_order), files_per_batch=files_per_batch)
+    return _window_store(spark, run, "sliding_aggregate").select("key", "window_start", "window_end", "value")
 
 
-def _word_window_run(spark, data_dir, run):
-    s = topic_stream(spark, data_dir, "s1").where(F.col("value").isNotNull())
-    stamped = _stamped(spark, run, s, 0)
-    # Counts need no values: the message text is not repeated per token.
-    words = stamped.select(F.explode(tokens("value")).alias("key"), "partition", "offset",
-                           F.lit(None).cast("string").alias("value"), "ts", "t", "u")
-    changes = swin.window_changes(words, 30_000, True, None, "both", SLACK_MS)
-    return _window_job(spark, run, "word_windows", changes,
-                       topic_cols=["key", F.col("rank").cast("string").alias("value"),
-                                   F.col("start_ms").alias("window_start_ms")], counts=True, updates="s2_words")
+def _word_windows(spark, data_dir, run, files_per_batch=None):
+    _window_job(spark, data_dir, run, "word_windows", 30_000, 0, updates=_new_counts, topic="s2_words", words=True,
+                files_per_batch=files_per_batch)
 
 
-def word_count_sliding(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def word_count_sliding(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
     """Word tokens of s1 counted per token and 30 s window (no grace) on a
     stream; windows kept as a store, every update written to topic s2_words."""
     run = run_dir or new_run_dir(spark, "word_count_sliding")
-    store_path, _ = _word_window_run(spark, data_dir, run)
-    return _window_store(spark, store_path, "token").drop("value")
+    _word_windows(spark, data_dir, run, files_per_batch)
+    return _window_store(spark, run, "word_windows", "token").drop("value")
 
 
 def sliding_word_table_chain(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The windowed word updates topic read back as a changelog table keyed by
     token and counted per token into a store."""
     run = run_dir or new_run_dir(spark, "sliding_word_table_chain")
-    _, topic_path = _word_window_run(spark, data_dir, run)
-    updates = (spark.readStream.schema("key string, value string, window_start_ms long, batch_id int")
-                    .parquet(topic_path))
+    _word_windows(spark, data_dir, run)
+    updates = spark.readStream.schema("key string, value string, batch_id int").parquet(f"{run}/topics/s2_words")
     counts = (updates.where(F.col("key").isNotNull()).groupBy("key")
                      .agg(F.max(F.struct("batch_id", F.col("value").isNotNull().alias("live"))).alias("last"),
                           F.max(F.col("value").isNotNull()).alias("ever"))

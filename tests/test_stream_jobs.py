@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyloom import streaming
-from keyloom.plans import tables, words
+from keyloom.plans import tables, windows, words
 from keyloom.session import new_run_dir
 from keyloom.streaming.runner import open_store
 
@@ -46,6 +46,28 @@ def test_restarted_job_gives_the_same_rows(spark, small_dir, growing, job):
     assert second == rows(run(spark, small_dir))
 
 
+WINDOW_JOBS = {"stream_sliding_count": windows.sliding_grace, "stream_sliding_updates": windows.unwindow_updates,
+               "stream_sliding_aggregate": None, "word_count_sliding": None, "stream_sliding_reduce": None}
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS)
+def test_windows_over_several_batches_when_a_partition_lags(spark, small_dir, job):
+    """Partition by partition: each is hours behind the one before it when it is read."""
+    folder = tempfile.mkdtemp(prefix="keyloom-lag-")
+    log = pq.read_table(os.path.join(small_dir, "topic_records.parquet"))
+    run, run_dir = getattr(streaming, job), new_run_dir(spark, f"test-{job}")
+    os.mkdir(f"{folder}/topic_records.parquet")
+    partitions = sorted(set(log.filter(pc.equal(log.column("topic"), "s1")).column("partition").to_pylist()), reverse=True)
+    for group in (partitions[::2], partitions[1::2]):
+        pq.write_table(log.filter(pc.is_in(log.column("partition"), pa.array(group, pa.int32()))), f"{folder}/topic_records.parquet/part-{group[0]:05d}.parquet")
+        found = run(spark, folder, run_dir=run_dir)
+    if job == "stream_sliding_reduce":  # partitions may interleave in any order: compare lengths
+        shape = lambda df: Counter((r.key, r.window_start, r.window_end) for r in df.collect())
+        assert shape(found) == shape(run(spark, small_dir))
+    else:
+        assert rows(found) == rows((WINDOW_JOBS[job] or run)(spark, small_dir))
+
+
 def test_store_is_found_by_name(spark, small_dir):
     run_dir = new_run_dir(spark, "test-store")
     streaming.materialize_store(spark, small_dir, run_dir=run_dir)
