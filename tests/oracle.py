@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["topic_records", "game_facts", "courses", "gateway_requests", "consumer_offsets"]
+TABLES = ["topic_records", "game_facts", "courses", "gateway_requests", "consumer_offsets", "replay_commits", "window_updates"]
 
 
 def norm(v):
