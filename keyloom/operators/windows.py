@@ -201,6 +201,20 @@ def sliding_fold(records: DataFrame, size_ms: int, init: str = "", grace_ms: int
     return with_bounds(folded)
 
 
+def fold_windows(records: DataFrame, size_ms: int, init: Column, step, finish=None, grace_ms: int | None = None,
+                 bucket_ms: int | None = None) -> DataFrame:
+    """Per key and window, the taken records folded by the caller's own function.
+
+    ``step(state, item)`` gives the next state from the state and a record with
+    the fields partition, offset and value; ``init`` is the first state and
+    ``finish(state)``, if given, makes the result.  Records come in log order.
+    """
+    recs = annotate_records(records, grace_ms)
+    wins = window_table(recs, size_ms, lateness=grace_ms is not None, with_items=True, bucket_ms=bucket_ms)
+    folded = F.aggregate("items", init, step, finish) if finish else F.aggregate("items", init, step)
+    return with_bounds(wins.select("key", "start_ms", "end_ms", folded.alias("value")))
+
+
 def fold_updates(records: DataFrame, size_ms: int, grace_ms: int | None = None,
                  bucket_ms: int | None = None) -> DataFrame:
     """Every window update of the concatenating reduction.
