@@ -29,6 +29,15 @@ SELECT p.game_id, p.player_id,
 FROM p LEFT JOIN m ON m.game_id = p.game_id AND m.player_id = p.player_id AND m.fact_seq > p.fact_seq GROUP BY p.game_id, p.player_id
 """
 
+PLAYERS_BY_STATE_SQL = f"""
+WITH f AS (SELECT DISTINCT fact_seq, lower(game_id) AS game_id, lower(player_id) AS player_id, state, fire_range FROM game_facts
+           WHERE fact_type = 'player' AND regexp_full_match(game_id, {_UUID}) AND regexp_full_match(player_id, {_UUID})),
+l AS (SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY fact_seq DESC) = 1 AS is_current FROM f)
+SELECT game_id, state, count(CASE WHEN is_current THEN 1 END) AS players,
+       CAST(coalesce(sum(CASE WHEN is_current THEN fire_range END), 0) AS BIGINT) AS fire_range
+FROM l WHERE state IS NOT NULL GROUP BY ALL
+"""
+
 
 def game_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game with a valid command: players, commands of each kind, first and last time.

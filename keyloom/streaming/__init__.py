@@ -6,6 +6,7 @@ from keyloom.streaming.jobs import (
     materialize_store,
     stream_count,
     stream_derive_facts,
+    stream_players_by_state,
     stream_scan,
     stream_table_aggregate,
     stream_table_count,

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.ids import is_uuid
 from keyloom.functions.text import tokens
 from keyloom.functions.times import from_millis
 from keyloom.operators import facts as fact_ops
@@ -24,6 +25,7 @@ from keyloom.sources.log import LOG_SCHEMA, dedup_records, read_log_stream, topi
 from keyloom.sources.tables import FACT_SCHEMA
 from keyloom.streaming import stateful
 from keyloom.streaming import windows as swin
+from keyloom.streaming.regroup import regroup_batches
 from keyloom.streaming.runner import (batch_store_writer, read_batch_store, read_written,
                                       run_available, to_topic_folder)
 
@@ -171,6 +173,24 @@ def stream_derive_facts(spark: SparkSession, data_dir: str, run_dir: str | None
     return read_written(spark, folder, "fact_type string, data string, clock_seq long, move_seq long")
 
 
+def stream_players_by_state(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, run_dir: str | None = None) -> DataFrame:
+    """Per game and player state, how many players are in it and their total fire
+    range, kept as store ``players_by_state`` while player facts stream in."""
+    run = run_dir or new_run_dir(spark, "stream_players_by_state")
+    reader = spark.readStream.schema(FACT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    players = (fact_ops.facts_of_type(reader.parquet(f"{data_dir}/game_facts*.parquet"), "player")
+               .where(is_uuid("game_id") & is_uuid("player_id"))
+               .select(F.lower("game_id").alias("game_id"), F.lower("player_id").alias("player_id"), "fact_seq", "state", "fire_range"))
+    amounts = {"players": F.lit(1), "fire_range": F.col("fire_range")}
+    process = regroup_batches(run, "players_by_state", ["game_id", "player_id"], "fact_seq",
+                              group={"game_id": F.col("game_id"), "state": F.col("state")}, adder=amounts, subtractor=amounts)
+    run_available(players.writeStream.outputMode("append").foreachBatch(process), f"{run}/checkpoints/players_by_state")
+    return read_batch_store(spark, f"{run}/stores/players_by_state", ["game_id", "state"], ["players", "fire_range"],
+                            "game_id string, state string, players long, fire_range long")
+
+
 def command_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Game commands of s3 parsed and validated on a stream: valid commands go to
     a facts table, the rest with their reason to a quarantine table."""

@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyloom import streaming
-from keyloom.plans import tables, windows, words
+from keyloom.plans import games, tables, windows, words
 from keyloom.session import new_run_dir
 from keyloom.streaming.runner import open_store
 
+from oracle import assert_same
+
 
 def rows(df):
     return Counter(tuple(r) for r in df.select(*sorted(df.columns)).collect())
@@ -77,3 +79,15 @@ def test_store_is_found_by_name(spark, small_dir):
     assert rows(latest) == rows(tables.table_latest(spark, small_dir))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         open_store(spark, run_dir, "no_such_store", ["key"])
+
+
+def test_players_change_groups_over_several_batches(spark, small_dir):
+    """Facts arrive shuffled, in three files read one at a time, and the job is stopped in between."""
+    folder, run_dir = tempfile.mkdtemp(prefix="keyloom-facts-"), new_run_dir(spark, "test-players")
+    facts = pq.read_table(os.path.join(small_dir, "game_facts.parquet"))
+    number = [i * 7919 % 3 for i in range(facts.num_rows)]
+    for part in range(3):
+        pq.write_table(facts.filter(pa.array([n == part for n in number])), f"{folder}/game_facts_{part}.parquet")
+        if part:
+            found = streaming.stream_players_by_state(spark, folder, files_per_batch=1, run_dir=run_dir)
+    assert_same(found, small_dir, games.PLAYERS_BY_STATE_SQL)
