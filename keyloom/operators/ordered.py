@@ -8,6 +8,9 @@ from the segments before it through a small per-segment table:
 
 * log segments: (partition, offset // segment) for log-order scans;
 * time buckets: (key, ms // bucket) for as-of sums over event time.
+
+The per-segment tables are split once more, into spans of segments, so a key
+that is present in every segment of a very large log stays spread out too.
 """
 
 from __future__ import annotations
@@ -21,6 +24,41 @@ LOG_SEGMENT = 1 << 15
 ASOF_BUCKET_MS = 3_600_000
 
 
+# Segments or buckets of one key whose carries one task works out.
+SPAN = 4096
+
+
+def _spanned(table: DataFrame, keys, place, out: str, near, whole, far) -> DataFrame:
+    """Adds ``out``: what the segments before each one carry over, in two levels.
+
+    ``place`` orders the segments of a key, by its last column inside the others.
+    ``near(window)`` is carried inside a span, ``whole`` sums a span up as
+    ``_whole`` and ``far(window)`` carries that from span to span.
+    """
+    *outer, segment = place
+    d = table.withColumn("_span", F.floor(F.col(segment) / F.lit(SPAN)))
+    part = [*keys, *outer, "_span"]
+    before = near(Window.partitionBy(*part).orderBy(segment))
+    spans = d.groupBy(*part).agg(whole.alias("_whole"))
+    carried = spans.select(*part, far(Window.partitionBy(*keys).orderBy(*outer, "_span")).alias("_far"))
+    return d.withColumn("_near", before).join(carried, part, "left").withColumnRenamed("_near", out).drop("_span")
+
+
+def sums_before(table: DataFrame, keys, place, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the key's earlier segments, 0 for the first."""
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    found = _spanned(table, keys, place, out, lambda w: F.sum(value).over(earlier(w)), F.sum(value),
+                     lambda w: F.sum("_whole").over(earlier(w)))
+    return found.withColumn(out, F.coalesce(out, F.lit(0)) + F.coalesce("_far", F.lit(0))).drop("_far")
+
+
+def last_before(table: DataFrame, keys, place, value: str, out: str) -> DataFrame:
+    """Adds ``out``: ``value`` of the key's segment before, null for the first."""
+    found = _spanned(table, keys, place, out, lambda w: F.lag(value).over(w), F.max_by(value, place[-1]),
+                     lambda w: F.lag("_whole").over(w))
+    return found.withColumn(out, F.coalesce(out, "_far")).drop("_far")
+
+
 def _seg(order: str, segment: int) -> Column:
     return F.floor(F.col(order) / F.lit(segment)).cast("bigint")
 
@@ -70,8 +108,7 @@ def previous_in_log(df: DataFrame, keys, payload, out: str = "prev",
     # Each segment's last row comes from the same window, so this branch
     # shares the shuffle of the main one instead of reading the log again.
     last = d.where("_is_last").select(*part, F.struct(*payload).alias("_last"))
-    w_seg = Window.partitionBy(*keys).orderBy("partition", "_seg")
-    prev_seg = last.select(*part, F.lag("_last", 1).over(w_seg).alias("_p_seg"))
+    prev_seg = last_before(last, keys, ["partition", "_seg"], "_last", "_p_seg").drop("_last")
     return (d.join(prev_seg, part, "left")
              .withColumn(out, F.coalesce(F.col("_p_in"), F.col("_p_seg")))
              .drop("_seg", "_p_in", "_p_seg", "_is_last"))
@@ -90,9 +127,7 @@ def running_count_in_log(df: DataFrame, keys, out: str = "n",
     d = d.withColumns({"_rn": F.row_number().over(w_in),
                        "_is_last": F.lead(F.col("offset"), 1).over(w_in).isNull()})
     counts = d.where("_is_last").select(*part, F.col("_rn").alias("_c"))
-    w_seg = (Window.partitionBy(*keys).orderBy("partition", "_seg")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    base = counts.select(*part, F.sum("_c").over(w_seg).alias("_base"))
+    base = sums_before(counts, keys, ["partition", "_seg"], "_c", "_base").drop("_c")
     return (d.join(base, part, "left")
              .withColumn(out, (F.col("_rn") + F.coalesce(F.col("_base"), F.lit(0))).cast("bigint"))
              .drop("_seg", "_rn", "_base", "_is_last"))
@@ -118,9 +153,7 @@ def asof_sums(events: DataFrame, probes: DataFrame, keys, out: str = "total",
     totals = (ev.select(*keys, "_b", "w")
                 .unionByName(pr.select(*keys, "_b", F.lit(0).cast("bigint").alias("w")))
                 .groupBy(*keys, "_b").agg(F.sum("w").alias("_bt")))
-    w_b = (Window.partitionBy(*keys).orderBy("_b")
-           .rowsBetween(Window.unboundedPreceding, -1))
-    base = totals.select(*keys, "_b", F.sum("_bt").over(w_b).alias("_base"))
+    base = sums_before(totals, keys, ["_b"], "_bt", "_base").drop("_bt")
     rows = ev.select(*keys, "pos", "_b", "w", F.lit(None).cast(pr.schema["_probe"].dataType)
                      .alias("_probe")).unionByName(
         pr.select(*keys, "pos", "_b", F.lit(0).cast("bigint").alias("w"), "_probe"))

@@ -1,8 +1,9 @@
 """Changelog tables: deletes, regrouping, retraction and the change log."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from keyloom.operators import aggregates, tables
+from keyloom.operators import aggregates, ordered, tables
 
 # Records in arrival order in one partition: (key, value).
 CHANGES = [("a", "x"), ("b", "y"), ("a", "z"), ("b", None), (None, "n"), ("c", None)]
@@ -60,3 +61,20 @@ def test_previous_value_across_segments(spark):
     assert prev == {order[i]: (None if i == 0 else f"v{order[i-1][0]}{order[i-1][1]}") for i in range(len(order))}
     n = {(r.partition, r.offset): r.n for r in running_count_in_log(df, ["key"], segment=3).collect()}
     assert n == {order[i]: i + 1 for i in range(len(order))}
+
+
+def test_carries_over_many_segments(spark, monkeypatch):
+    """Segments of two offsets and spans of two segments, so every level carries."""
+    monkeypatch.setattr(ordered, "SPAN", 2)
+    places = [(k, p, o) for p in range(2) for o in range(40) for k in [("a", "b", "a")[(o * 7 + p) % 3]] if (o + p) % 5]
+    log = spark.createDataFrame(places, "key string, partition int, offset long")
+    counted = ordered.running_count_in_log(log, ["key"], segment=2)
+    found = {(r.partition, r.offset): (r.n, r.prev and r.prev.offset) for r in
+             ordered.previous_in_log(counted, ["key"], ["offset"], segment=2).collect()}
+    for key in "ab":
+        own = [(p, o) for k, p, o in places if k == key]
+        assert [found[x] for x in own] == [(i + 1, own[i - 1][1] if i else None) for i in range(len(own))]
+    events = log.select("key", F.col("offset").alias("pos"), F.lit(1).cast("long").alias("w"))
+    sums = ordered.asof_sums(events, log.where("partition = 0").select("key", F.col("offset").alias("pos"), F.lit(1).alias("id")), ["key"], bucket_ms=2)
+    for r in sums.collect():
+        assert r.total == sum(k == r.key and o <= r.pos for k, _, o in places)
