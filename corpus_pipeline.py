@@ -55,9 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, lang, source, n_tokens, ids, and whether the ids decode to the same text."""
     spec = bpe.read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, spec), spec)
-    return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    return bpe.encode_texts(docs, spec).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "decodes")
 
 
 STAGES = [

@@ -31,12 +31,12 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Unicode version.  Texts with others are split by the tokenizers library itself.
 SETTLED = ("\x00-ԯḀ-⁯₠-₿℀-↋←-⏿─-➿"
            "　-鿯가-힣＀-￯\U0001f300-\U0001f64f")
-#: Encoded words kept from batch to batch in one task.
-REMEMBERED_WORDS = 300_000
+#: Encoded words kept from batch to batch of a task.
+REMEMBERED_WORDS = 150_000
 #: Pairs of tokens kept likewise, with whether they can stand side by side.
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_PAIRS = 400_000
 #: Texts whose words are held as Python strings at the same time.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 500
 NEVER = float("inf")
 
 
@@ -59,8 +59,20 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes that each id stands for, special tokens included."""
+    letters = byte_letters()
+    return ({i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+            | {t["id"]: t["content"].encode() for t in spec["added_tokens"]})
+
+
+def decode(ids: np.ndarray, pieces: dict[int, bytes]) -> str:
+    """Text of a list of ids; broken UTF-8 becomes U+FFFD."""
+    return b"".join(map(pieces.__getitem__, ids.tolist())).decode(errors="replace")
+
+
 class PrefixEncoder:
-    """Encodes and decodes texts with one byte-level BPE vocabulary."""
+    """Encodes texts with one byte-level BPE vocabulary."""
 
     def __init__(self, tokenizer_json: str):
         import regex
@@ -79,7 +91,6 @@ class PrefixEncoder:
         self._rank = {(as_bytes(a), as_bytes(b)): r for r, (a, b) in enumerate(pairs)}
         self._packed = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pieces = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
         self._parts = {a + b: (a, b) for a, b in self._rank}
         self._lengths = self._lengths_by_ending()
         self._whole = lru_cache(None)(lambda t: self.merge(t) == [t])
@@ -172,6 +183,11 @@ class PrefixEncoder:
             previous = word
             yield word, b"".join(reversed(tokens))
 
+    def forget(self) -> None:
+        """Frees what was remembered; Python workers live on after a task."""
+        self._known.clear()
+        self._follows.clear()
+
     def _split(self, text: str) -> list[str]:
         if not self._unsettled.search(text):
             return self._words.findall(text)
@@ -193,44 +209,44 @@ class PrefixEncoder:
         return [b"".join(self.special[part].to_bytes(4, "little") if i % 2 else b"".join(map(of, part))
                          for i, part in enumerate(parts)) for parts in words]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of a list of ids, special tokens included; broken UTF-8 becomes U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode(errors="replace")
-
 
-_encoders: dict[int, PrefixEncoder] = {}
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> PrefixEncoder:
+    """One encoder per Python worker."""
+    return PrefixEncoder(tokenizer_json)
 
 
-def _encoder(shared) -> PrefixEncoder:
-    """One encoder per Python worker and tokenizer."""
-    found = _encoders.get(shared_id := hash(shared.value))
-    if found is None:
-        _encoders.clear()
-        found = _encoders[shared_id] = PrefixEncoder(shared.value)
-    return found
+@lru_cache(1)
+def _pieces(tokenizer_json: str) -> dict[int, bytes]:
+    return token_bytes(json.loads(tokenizer_json))
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Adds ``ids``, the token ids of the column ``text``, to every row.
+def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids", decodes: str = "decodes") -> DataFrame:
+    """Adds ``ids``, the token ids of the column ``text``, and ``decodes``, whether they decode to it.
 
     Null and empty texts get an empty list.  Other columns stay as they are;
-    one already named ``ids`` is replaced.  Repeated rows are encoded alike.
+    those already named so are replaced.  Repeated rows are encoded alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder, pieces = None, _pieces(shared.value)
         for batch in batches:
+            encoder = encoder or _encoder(shared.value)
             packed = [ids for i in range(0, len(batch), TEXTS_AT_ONCE)
                       for ids in encoder.encode(batch.column(0).slice(i, TEXTS_AT_ONCE).to_pylist())]
             values = np.frombuffer(b"".join(packed), "<i4")
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype("i4")
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], column], schema=out)
+            same = [decode(values[a:b], pieces) == (t or "") for a, b, t in zip(ends[:-1], ends[1:], batch.column(0).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], column, pa.array(same, pa.bool_())], schema=out)
+        if encoder:
+            encoder.forget()
 
-    rest = [c for c in docs.columns if c != ids]
+    rest = [c for c in docs.columns if c not in (ids, decodes)]
     given = docs.select(F.col(f"`{text}`").alias("_encoded_text"), *[F.col(f"`{c}`") for c in rest])
-    schema = T.StructType([*given.schema.fields[1:], T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
+    schema = T.StructType([*given.schema.fields[1:], T.StructField(ids, T.ArrayType(T.IntegerType(), False), False),
+                           T.StructField(decodes, T.BooleanType(), False)])
     from pyspark.sql.pandas.types import to_arrow_schema
     out = to_arrow_schema(schema)
     return given.mapInArrow(apply, schema)
@@ -242,7 +258,7 @@ def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "ids", text: str
 
     @F.pandas_udf("string")
     def decoded(column):
-        decode = _encoder(shared).decode
-        return column.map(lambda x: "" if x is None else decode(np.asarray(x)))
+        pieces = _pieces(shared.value)
+        return column.map(lambda x: "" if x is None else decode(np.asarray(x), pieces))
 
     return docs.withColumn(text, decoded(F.col(f"`{ids}`")))

@@ -138,6 +138,15 @@ def bucket_members(sets: DataFrame, every_pair: bool) -> DataFrame:
     return join_by_hash(rows, sets.select("id", "codes"), ["id"])
 
 
+def _first_shared_band(codes: np.ndarray, a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
+    """Which pairs share no band before this one; a dense bucket has many pairs, so they are compared in portions."""
+    new, k = np.ones(len(a), bool), band * ROWS
+    for i in range(0, len(a) if k else 0, 1 << 15):
+        part = slice(i, i + (1 << 15))
+        new[part] = ~(codes[a[part], :k] == codes[b[part], :k]).reshape(-1, band, ROWS).all(axis=2).any(axis=1)
+    return new
+
+
 def _similar_pairs(table: pa.Table, bounds: np.ndarray, every_pair: bool) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of the buckets in a table, by how many bins agree.
 
@@ -160,7 +169,7 @@ def _similar_pairs(table: pa.Table, bounds: np.ndarray, every_pair: bool) -> Ite
     for lo, hi in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
         own, mine = codes[lo:hi], part[lo:hi]
         at_home = np.flatnonzero(home[lo:hi])
-        rows = max(1, (1 << 25) // (BINS * (hi - lo)))
+        rows = max(1, (1 << 23) // (BINS * (hi - lo)))
         agree = np.concatenate([(own[at_home[i:i + rows], None] == own[None]).sum(axis=2, dtype=np.int16)
                                 for i in range(0, len(at_home), rows)]) if len(at_home) else np.zeros((0, hi - lo), np.int16)
         agree[(agree < LEAST_AGREEING) | (mine[at_home, None] == mine[None])] = 0
@@ -170,10 +179,8 @@ def _similar_pairs(table: pa.Table, bounds: np.ndarray, every_pair: bool) -> Ite
             x, y = x[once], y[once]
             a, b = at_home[x] + lo, y + lo
             # Of the bands that a pair shares, the first one reports it.
-            k = band[lo] * ROWS
-            if k and len(a):
-                same = (codes[a, :k] == codes[b, :k]).reshape(len(a), -1, ROWS).all(axis=2).any(axis=1)
-                x, y, a, b = x[~same], y[~same], a[~same], b[~same]
+            new = _first_shared_band(codes, a, b, band[lo])
+            x, y, a, b = x[new], y[new], a[new], b[new]
             add(a, b, agree[x, y], False)
         else:
             if table.column("large")[lo].as_py():
