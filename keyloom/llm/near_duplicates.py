@@ -154,7 +154,7 @@ def _similar_pairs(table: pa.Table, bounds: np.ndarray, every_pair: bool) -> Ite
     most of its bucket agrees with.
     """
     column = lambda name: table.column(name).to_numpy()
-    ids, part, home, band = column("id"), column("part"), column("home"), column("band")
+    ids, part, home, band, large = column("id"), column("part"), column("home"), column("band"), column("large")
     codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(-1, BINS)
     left, right, agreeing, hub = [], [], [], []
 
@@ -166,6 +166,13 @@ def _similar_pairs(table: pa.Table, bounds: np.ndarray, every_pair: bool) -> Ite
     agree = (codes[a] == codes[a + 1]).sum(axis=1)
     found = (agree >= LEAST_AGREEING) & (part[a] != part[a + 1])
     add(a[found], a[found] + 1, agree[found], False)
+    if not every_pair:
+        # Each names the other: a set's only candidate may itself prefer a third one.
+        add(a[found] + 1, a[found], agree[found], False)
+        # Other blocks may hold a candidate: the set stays in play by naming itself.
+        alone = np.concatenate([a[~found], a[~found] + 1, bounds[:-1][sizes == 1]])
+        alone = alone[large[alone]]
+        add(alone, alone, np.zeros(len(alone), np.int16), False)
     for lo, hi in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
         own, mine = codes[lo:hi], part[lo:hi]
         at_home = np.flatnonzero(home[lo:hi])
@@ -183,8 +190,7 @@ def _similar_pairs(table: pa.Table, bounds: np.ndarray, every_pair: bool) -> Ite
             x, y, a, b = x[new], y[new], a[new], b[new]
             add(a, b, agree[x, y], False)
         else:
-            if table.column("large")[lo].as_py():
-                # Other blocks may hold a candidate: the set stays in play by naming itself.
+            if large[lo]:
                 alone = at_home[~agree.any(axis=1)] + lo
                 add(alone, alone, np.zeros(len(alone), np.int16), False)
             if not agree.any():

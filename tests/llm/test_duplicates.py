@@ -62,6 +62,20 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_set_is_linked_to_one_that_prefers_another(spark):
+    """Threes of a text and two edits of it, at 0.76 with the text and 0.57 with each other."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        base = [f"w{rng.randrange(10 ** 9)}" for _ in range(224)]
+        edits = [[f"new{k}" if k % 35 == at and k < 210 else w for k, w in enumerate(base)] for at in (12, 29)]
+        rows += [(3 * i + k, " ".join(words)) for k, words in enumerate([base, *edits])]
+    sets = [shingles(t) for _, t in rows[:3]]
+    assert [round(len(a & b) / len(a | b), 2) for a, b in combinations(sets, 2)] == [0.76, 0.76, 0.57]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 3 * 3] == []
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_near_duplicate_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(embeddings, "BLOCK", block)
