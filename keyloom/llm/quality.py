@@ -101,25 +101,23 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Lines are compared in lower case, with digits as 0 and single spaces, inside
     one host (null is a host too).  Copies of a document shall not turn its own
-    text into boilerplate, so documents with the same longest other line count
-    once.  Rows are named by their id and the hash of their text; repeated rows
-    share an entry, rows without an id and those that keep all lines have none.
+    text into boilerplate, so documents with the same whole text count once.
+    Rows are named by their id and the hash of their text; repeated rows share
+    an entry, rows without an id and those that keep all lines have none.
     """
     spaced = lambda l: F.trim(F.regexp_replace(F.translate(F.lower(l), "123456789", "0" * 9), r"[\x20\x09-\x0D]+", " "))
     words = lambda l: F.length(l) - F.length(F.replace(l, F.lit(" "), F.lit(""))) + 1
     marked = F.transform(F.transform(F.split(text, "\n"), spaced),
                          lambda l: F.named_struct(F.lit("n"), F.length(l), F.lit("h"), F.xxhash64(l), F.lit("words"), words(l)))
-    longest = F.slice(F.sort_array(F.array_distinct("marked"), False), 1, 2)["h"]
     lines = (docs.where(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), marked.alias("marked"))
-             .select("id", "text_hash", "host", longest.alias("longest"), F.posexplode("marked").alias("position", "mark")).where("mark.n > 0"))
-    other = F.when(F.col("longest")[0] != F.col("mark.h"), F.col("longest")[0]).otherwise(F.get("longest", F.lit(1)))
-    lines = checkpointed(lines.select("id", "text_hash", "host", "position", F.col("mark.h").alias("line"), "mark.words", F.coalesce(other, F.lit(0)).alias("other")))
-    spread = (lines.select("host", "line", "other").distinct()
+             .select("id", "text_hash", "host", F.posexplode("marked").alias("position", "mark")).where("mark.n > 0"))
+    lines = checkpointed(lines.select("id", "text_hash", "host", "position", F.col("mark.h").alias("line"), "mark.words"))
+    spread = (lines.select("host", "line", "text_hash").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents))
     hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).agg(F.count("*").alias("size"))
     above = join_by_hash(spread, hosts, ["host"]).where(F.col("n") > most_share * F.col("size")).select("host", "line")
-    removed = join_by_hash(lines.drop("other"), above, ["host", "line"]).groupBy("id", "text_hash").agg(
+    removed = join_by_hash(lines, above, ["host", "line"]).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("position", "words")).alias("removed"))
     return removed.select(F.col("id").alias(doc_id), "text_hash", F.col("removed.position").alias("removed_lines"),
                           F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: a + x["words"]).alias("removed_words"))

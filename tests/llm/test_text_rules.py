@@ -48,6 +48,17 @@ def test_boilerplate_is_removed_and_depleted_documents_are_rejected(spark):
     assert text == own(1)
 
 
+def test_lines_beside_a_longer_shared_line_are_boilerplate(spark):
+    """Pages whose longest lines are the same two notices, with a menu and a text of their own."""
+    notices = ["this notice stands on every page and is longer than all other lines " * n for n in (8, 9)]
+    name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
+    own = lambda i: "\n".join(" ".join(f"{name(i)}{name(j)}{name(k)}" for k in range(6)) for j in range(10))
+    rows = [(i, "\n".join(["Home Products Contact", own(i), *notices]), "a") for i in range(60)]
+    rows += [(100 + i, "\n".join(["Home Products Contact", f"only {name(i)}", *notices]), "a") for i in range(30)]
+    found = quality.boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: sorted(r.removed_lines) for r in found} == {i: [0, 11, 12] for i in range(60)} | {100 + i: [0, 2, 3] for i in range(30)}
+
+
 def luhn(digits):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
