@@ -1,17 +1,19 @@
-"""Line deduplication by aligning documents that share lines.
-
-Every line leads to the first document that has it; that pair of documents is
-aligned by patience diff: lines that stand once in both are anchors, the longest
-run of anchors in the same order is kept, and the gaps between are aligned the
-same way.  Blocks of aligned lines go from the later document.  A document has
-at most as many partners as lines, however many copies of a line exist.
+"""Line deduplication by runs of lines that an earlier document has.
+
+A run is a few neighbouring lines with just enough words to count as a block.
+Each is hashed as a whole, and its lines go from every document but the first
+that has it.  A longer block is made up of such runs, so it goes whole even if
+parts of it stand in different documents first, in any order and however often.
+A document has at most two runs a line.  ``patience_align`` pairs the lines of
+two given documents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.components import join_by_hash
 from keyloom.llm.quality import without_lines
 
-#: Aligned blocks of fewer words, such as a lone "All rights reserved.", stay.
+#: Blocks of fewer words, such as a lone "All rights reserved.", stay.
 LEAST_WORDS = 10
 BLANKS = " \t\n\v\f\r"
 
@@ -65,54 +67,52 @@ def patience_align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
-def aligned_blocks(mine: list[tuple[int, int, int]], theirs: list[tuple[int, int]], least_words: int) -> list[int]:
-    """Positions of lines in aligned blocks of enough words.
+def block_runs(words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """The shortest runs (first, last) of enough words that start or end at each line.
+
+    Any longer run of lines is made up of the ones inside it.
+    """
+    ends = [0, *accumulate(words)]
+    found = set()
+    for k in range(len(words)):
+        if (last := bisect_left(ends, ends[k] + least_words)) < len(ends):
+            found.add((k, max(last - 1, k)))
+        if ends[k + 1] >= least_words:
+            found.add((min(bisect_right(ends, ends[k + 1] - least_words) - 1, k), k))
+    return sorted(found)
+
+
+def document_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """One row per distinct run: doc (id and hash of the text), a 128-bit hash, and the positions of its lines.
 
-    ``mine`` has (position, line, words) of the shared lines of the later
-    document, ``theirs`` (position, line) of the earlier one.
+    Lines without a word are skipped.
     """
-    mine, theirs = sorted(mine), sorted(theirs)
-    found, block, words, last = [], [], 0, None
-    for i, j in [*patience_align([x[1] for x in mine], [x[1] for x in theirs]), (None, None)]:
-        if last is None or i is None or (i, j) != (last[0] + 1, last[1] + 1):
-            if words >= least_words:
-                found += block
-            block, words = [], 0
-        if i is not None:
-            block.append(mine[i][0])
-            words += mine[i][2]
-            last = (i, j)
-    return found
-
-
-def document_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per distinct line with a word: doc (id and hash of the text), a 128-bit hash, positions and words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for doc, version, content in zip(*(c.to_pylist() for c in batch.columns)):
-                places: dict[str, list[int]] = {}
-                for i, line in enumerate(content.split("\n")):
-                    if line := line.strip(BLANKS):
-                        places.setdefault(line, []).append(i)
-                for line, at in places.items():
-                    h = xxhash.xxh3_128_intdigest(line.encode())
-                    rows.append((doc, version, (h >> 64) - (1 << 63), (h & ((1 << 64) - 1)) - (1 << 63), at, len(line.split())))
+                lines = [(i, line) for i, l in enumerate(content.split("\n")) if (line := l.strip(BLANKS))]
+                places: dict[int, set[int]] = {}
+                for first, last in block_runs([len(line.split()) for _, line in lines], least_words):
+                    part = lines[first:last + 1]
+                    h = xxhash.xxh3_128_intdigest("\n".join(line for _, line in part).encode())
+                    places.setdefault(h, set()).update(i for i, _ in part)
+                rows += [(doc, version, (h >> 64) - (1 << 63), (h & ((1 << 64) - 1)) - (1 << 63), sorted(at)) for h, at in places.items()]
                 if len(rows) > 20_000:
                     yield batch_of(rows)
                     rows = []
             if rows:
                 yield batch_of(rows)
 
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.int32()), pa.int32()]
-    names = ["id", "version", "high", "low", "places", "words"]
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int32())]
+    names = ["id", "version", "high", "low", "places"]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return (docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
             .where("id is not null and text is not null")
-            .mapInArrow(run, "id long, version long, high long, low long, places array<int>, words int"))
+            .mapInArrow(run, "id long, version long, high long, low long, places array<int>"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -121,23 +121,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents come in the order of their ids.  Repeated rows count as one
     document and share an entry.  Rows without an id or text have none.
     """
-    lines = document_lines(docs, doc_id, text)
-    first = (lines.groupBy("high", "low").agg(F.min(F.struct("id", "version", "places")).alias("first"),
-                                              F.max(F.struct("id", "version")).alias("last"))
-             .where("first.id != last.id or first.version != last.version").select("high", "low", "first"))
-    shared = (join_by_hash(lines, first, ["high", "low"]).where("id != first.id or version != first.version")
-              .select("id", "version", F.struct("first.id", "first.version").alias("partner"),
-                      F.struct("low", "places", "words", F.col("first.places").alias("theirs")).alias("line")))
-
-    @F.pandas_udf("array<int>")
-    def aligned(lists):
-        def blocks(lines):
-            mine = [(int(p), x["low"], x["words"]) for x in lines for p in x["places"]]
-            return aligned_blocks(mine, [(int(p), x["low"]) for x in lines for p in x["theirs"]], least_words)
-        return lists.map(blocks)
-
-    pairs = shared.groupBy("id", "version", "partner").agg(F.collect_list("line").alias("lines")).select("id", "version", aligned("lines").alias("found"))
-    return (pairs.where(F.size("found") > 0).groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("removed_lines"))
+    runs = document_runs(docs, doc_id, text, least_words)
+    first = (runs.groupBy("high", "low").agg(F.min(F.struct("id", "version")).alias("first"), F.max(F.struct("id", "version")).alias("last"))
+             .where("first != last").select("high", "low", "first"))
+    later = join_by_hash(runs, first, ["high", "low"]).where("id != first.id or version != first.version")
+    return (later.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("removed_lines"))
             .withColumnRenamed("id", doc_id))
 
 

@@ -119,6 +119,17 @@ def test_shared_lines_go_from_later_documents(spark):
     assert sorted(found, key=str) == sorted([(i, t, "v") for i, t in want.items()] + [(2, want[2], "v"), (None, block, "v")], key=str)
 
 
+def without_repeated(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_overlap.remove_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_a_block_goes_whole_if_its_lines_have_different_first_owners(spark):
+    block = ["take two eggs", "add some flour", "stir it well", "bake until brown"]
+    texts = [f"{block[0]}\nfirst", f"second\n{block[2]}", "\n".join(["third", *block]), "\n".join(["fourth", *block[:2], "", *block[2:], "end"])]
+    assert without_repeated(spark, texts) == [*texts[:3], "fourth\n\nend"]
+
+
 @pytest.mark.parametrize("most_sorted", [1000, 1])
 def test_repeated_bytes(spark, monkeypatch, most_sorted):
     """All groups are sorted, or the windows of all are counted."""
