@@ -130,6 +130,11 @@ def test_a_block_goes_whole_if_its_lines_have_different_first_owners(spark):
     assert without_repeated(spark, texts) == [*texts[:3], "fourth\n\nend"]
 
 
+def test_short_shared_lines_far_apart_stay(spark):
+    texts = [f"all rights are reserved by us\n{own}\nwrite to our office for more" for own in ("one own line", "another line\nand one more")]
+    assert without_repeated(spark, texts) == texts
+
+
 @pytest.mark.parametrize("most_sorted", [1000, 1])
 def test_repeated_bytes(spark, monkeypatch, most_sorted):
     """All groups are sorted, or the windows of all are counted."""
