@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import bpe, embeddings, line_overlap, mixing, near_duplicates, personal_data, quality, repeated_bytes, url_filter, warc
+from keyloom.llm import bpe, embeddings, languages, line_overlap, mixing, near_duplicates, personal_data, quality, repeated_bytes, url_filter, warc
 from keyloom.session import new_run_dir
 
 #: Rules of the URL report: verdict, host with its subdomains, start of the path.
@@ -107,3 +107,15 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, r: a + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str, pieces: str | None = None) -> DataFrame:
+    """The language of every document, learned from three quarters of those whose language is known.
+
+    ``pieces`` is the path of a rank file; by default
+    ``byte_bpe_multi_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = languages.read_pieces(spark, pieces or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = languages.learn_languages(docs.where("not held_out"), vocabulary)
+    return languages.identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")

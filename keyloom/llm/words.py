@@ -93,14 +93,14 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(len(texts), text, h, start, end, data, offsets)
 
 
-def portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of an array of strings that hold about BYTES_AT_ONCE bytes each, with their first row."""
+def portions(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of an array of strings that hold about ``size`` bytes each (BYTES_AT_ONCE if not given), with their first row."""
     import pyarrow.compute as pc
 
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         before = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, before + BYTES_AT_ONCE, "right")))
+        to = max(at + 1, int(np.searchsorted(sizes, before + (size or BYTES_AT_ONCE), "right")))
         yield at, texts.slice(at, to - at)
         at = to
