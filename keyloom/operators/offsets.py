@@ -1,13 +1,11 @@
-"""Consumer positions: latest commits, lag and records still to read, and
-bounded incremental consumption with committed positions."""
+"""Consumer positions: latest commits, lag and records still to read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordered import LOG_SEGMENT
-from keyloom.session import path_exists
 
 
 def latest_commits(offsets: DataFrame) -> DataFrame:
@@ -51,60 +49,3 @@ def records_after_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     return (rs.join(segs, ["topic", "partition", "_seg"])
               .where(F.col("offset") >= F.col("committed_offset"))
               .select("group_id", "topic", "partition", "offset", "key", "value"))
-
-
-def consume_batches(spark: SparkSession, records: DataFrame, commits_path: str, out_path: str,
-                    group_id: str, topic: str, max_records: int = 50,
-                    max_polls: int | None = None) -> int:
-    """Consume ``records`` in polls of at most ``max_records`` per partition,
-    resuming after the group's last committed position.
-
-    One call is one run: it reads the group's committed positions, takes up
-    to ``max_polls`` further polls of each partition, appends the consumed
-    records to ``out_path`` under a run folder and then appends one commit
-    per poll (the next offset to read) to ``commits_path``.  Output of a
-    run counts only once its commits are written, so a run stopped before
-    committing is redone by the next run and nothing is read twice.
-    Returns the number of records consumed (0 once the log is exhausted).
-    """
-    import uuid
-
-    run_id = uuid.uuid4().hex
-    if path_exists(spark, commits_path):
-        commits = spark.read.parquet(commits_path).where(F.col("group_id") == group_id)
-        pos = commits.groupBy("partition").agg(F.max("next_offset").alias("start"))
-    else:  # no commit written yet: start at the earliest offset
-        pos = spark.createDataFrame([], "partition int, start bigint")
-    ranked = (records.join(pos, "partition", "left")
-                     .withColumn("start", F.coalesce(F.col("start"), F.lit(0)).cast("bigint"))
-                     .where(F.col("offset") >= F.col("start")))
-    # Offsets of a partition are unique, so counting positions from the
-    # first unread offset needs no sort: rank = offset - start is an upper
-    # bound of the record's rank, and a poll of max_records offsets holds at
-    # most max_records records.
-    polled = ranked.withColumn("poll", F.floor((F.col("offset") - F.col("start")) / F.lit(max_records))
-                               .cast("bigint"))
-    if max_polls is not None:
-        polled = polled.where(F.col("poll") < F.lit(max_polls))
-    polled = polled.persist()
-    consumed = polled.count()
-    if consumed == 0:
-        polled.unpersist()
-        return 0
-    (polled.select("partition", "offset", "key", "value", "poll")
-           .withColumn("run_id", F.lit(run_id))
-           .write.mode("append").partitionBy("run_id").parquet(out_path))
-    (polled.groupBy("partition", "poll")
-           .agg((F.max("offset") + 1).alias("next_offset"))
-           .select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", "poll",
-                   "next_offset", F.lit(run_id).alias("run_id"))
-           .write.mode("append").parquet(commits_path))
-    polled.unpersist()
-    return consumed
-
-
-def consumed_output(spark: SparkSession, commits_path: str, out_path: str, group_id: str) -> DataFrame:
-    """Records consumed by runs whose commits were written."""
-    done = spark.read.parquet(commits_path).where(F.col("group_id") == group_id).select("run_id").distinct()
-    out = spark.read.parquet(out_path)
-    return out.join(done, "run_id", "left_semi").select("partition", "offset", "key", "value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators import consumer
 from keyloom.operators import offsets as ops
 from keyloom.plans import common
 from keyloom.session import new_run_dir
@@ -34,10 +35,6 @@ INCREMENTAL_CONSUME_SQL = """
 SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic = 's1'
 """
 
-GROUP_ID = "s1-consumer"
-# Polls of each partition between two commits.
-POLLS_PER_RUN = 1000
-
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.consumer_lag(common.offsets(spark, data_dir), common.log(spark, data_dir))
@@ -53,15 +50,13 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.records_after_commits(commits, unread.distinct())
 
 
-def incremental_consume(spark: SparkSession, data_dir: str, max_records: int = 50,
-                        polls_per_run: int = POLLS_PER_RUN) -> DataFrame:
-    """Consume s1 under a consumer group in polls of at most ``max_records``
-    records per partition.  Each run takes ``polls_per_run`` polls and commits
-    before the next one starts, until the log is exhausted; returns everything
-    consumed."""
-    run = new_run_dir(spark, "incremental_consume")
-    commits, out = f"{run}/commits", f"{run}/consumed"
-    recs = common.records(spark, data_dir, "s1", columns=("key", "value"))
-    while ops.consume_batches(spark, recs, commits, out, GROUP_ID, "s1", max_records, polls_per_run):
-        pass
-    return ops.consumed_output(spark, commits, out, GROUP_ID)
+def incremental_consume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Consumes s1 in polls of at most 50 records per partition, committing the
+    position after each; returns everything consumed.
+
+    Called again with the same ``run_dir`` it goes on after the last committed
+    poll and takes up records that were added to the log.
+    """
+    run = run_dir or new_run_dir(spark, "incremental_consume")
+    consumer.consume(common.raw_topic(spark, data_dir, "s1"), run)
+    return consumer.consumed_records(spark, run)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators import aggregates, publish
+from keyloom.operators import aggregates, topics
 from keyloom.plans import common
 from keyloom.session import new_run_dir
 from keyloom.sources import typed
@@ -16,15 +16,31 @@ FROM topic_records WHERE topic = 's1'
 """
 
 
-def bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every s1 value published again under key 'a' to topic s1_a, written as a
-    folder partitioned by topic."""
-    run = new_run_dir(spark, "bulk_publish")
-    recs = common.records(spark, data_dir, "s1", columns=("value",))
-    out = publish.to_topic(recs, "s1_a", key="a",
-                           keep=(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")))
-    publish.write_topics(out, f"{run}/topics")
-    return spark.read.parquet(f"{run}/topics").select("topic", "key", "value", "src_partition", "src_offset")
+def bulk_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every s1 value published again under key 'a' to topic s1_a.
+
+    The topic is written as a log, in a folder per topic, which other jobs can
+    read as their ``data_dir``.  Called again with the same ``run_dir`` it adds
+    the records that are new.
+    """
+    run = run_dir or new_run_dir(spark, "bulk_publish")
+    records = common.raw_topic(spark, data_dir, "s1").select(
+        F.lit("s1_a").alias("topic"), F.lit("a").alias("key"), "value", "ts",
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
+    topics.publish(records, run)
+    return topics.read_topics(spark, run).select("topic", "key", "value", "src_partition", "src_offset")
+
+
+def repartition_topics(spark: SparkSession, data_dir: str, partitions: int = topics.PARTITIONS, run_dir: str | None = None) -> DataFrame:
+    """Every topic copied into a log with a new number of partitions.
+
+    All log jobs can read the copy with the run folder as their ``data_dir``.
+    Called again with the same ``run_dir`` it adds the records that are new.
+    """
+    run = run_dir or new_run_dir(spark, "repartition_topics")
+    records = common.log(spark, data_dir).withColumnsRenamed({"partition": "src_partition", "offset": "src_offset"})
+    topics.publish(records, run, partitions)
+    return topics.read_topics(spark, run)
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:

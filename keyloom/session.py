@@ -63,9 +63,40 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever storage the path names."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    storage, target = _storage(spark, path)
+    return storage.exists(target)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _storage(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    storage, target = _storage(spark, folder)
+    return [s.getPath().getName() for s in storage.listStatus(target)] if storage.exists(target) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file that says something by its name."""
+    storage, target = _storage(spark, path)
+    storage.create(target, False).close()
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    storage, target = _storage(spark, path)
+    storage.delete(target, False)
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Gives a finished folder its final name; raises if that is taken."""
+    storage, target = _storage(spark, path)
+    new = spark._jvm.org.apache.hadoop.fs.Path(to)
+    storage.mkdirs(new.getParent())
+    if storage.exists(new) or not storage.rename(target, new):
+        raise FileExistsError(to)

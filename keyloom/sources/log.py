@@ -28,7 +28,7 @@ RECORD_COLUMNS = ["partition", "offset", "key", "value", "ts"]
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a log stored as Parquet, with the fixed schema."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(LOG_SCHEMA.names)
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(path).select(LOG_SCHEMA.names)
 
 
 def topic_records(log: DataFrame, topic: str) -> DataFrame:

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import streaming
-from keyloom.operators import offsets
 from keyloom.plans import common, windows, words
 from keyloom.streaming.runner import run_available, to_topic_folder
 from keyloom.streaming.jobs import topic_stream
@@ -90,22 +89,6 @@ def test_restart_and_replay_add_nothing(spark, split_log, tmp_path):
     assert rows(spark.read.parquet(out).select("partition", "offset", "key", "value", "ts")) == expected
 
 
-def test_consume_stops_and_resumes(spark, small_dir, tmp_path):
-    recs = common.records(spark, small_dir, "s1")
-    commits, out = str(tmp_path / "commits"), str(tmp_path / "out")
-    runs = 0
-    while offsets.consume_batches(spark, recs, commits, out, "g", "s1", max_records=50, max_polls=4):
-        runs += 1
-    assert runs > 1
-    # An uncommitted run (stopped before its commit) must not count.
-    recs.limit(5).select("partition", "offset", "key", "value").withColumn("poll", F.lit(0).cast("bigint")) \
-        .withColumn("run_id", F.lit("stopped")).write.mode("append").partitionBy("run_id").parquet(out)
-    got = offsets.consumed_output(spark, commits, out, "g")
-    assert rows(got) == rows(recs.select("partition", "offset", "key", "value"))
-    per_poll = spark.read.parquet(out).groupBy("run_id", "partition", "poll").count()
-    assert per_poll.agg(F.max("count")).first()[0] <= 50
-
-
 def test_sliding_fold_stream_equals_batch(spark, split_log):
     from keyloom.operators import windows as W
     stream = streaming.stream_sliding_aggregate(spark, split_log, files_per_batch=1)
