@@ -38,7 +38,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     def ids_sha256(ids):
         return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
 
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, spec), spec)
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, spec, decodes=None), spec)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           ids_sha256("ids").alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
@@ -106,7 +106,7 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     found = repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, r: a + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+                        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str, pieces: str | None = None) -> DataFrame:

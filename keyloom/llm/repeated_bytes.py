@@ -29,8 +29,8 @@ from keyloom.llm.words import LETTERS, mix, portions, powers
 
 WINDOW, GRAM = 400, 40
 PLACE_BITS = np.uint64(28)
-#: Segments at one anchor string that one task sorts; the windows of larger groups are counted one by one.
-MOST_SORTED = 1000
+#: Segments of one anchor string are dealt into blocks of this size, and every two blocks are sorted together.
+BLOCK = 1000
 
 
 def segments(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -167,20 +167,6 @@ def _sorted_groups(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBat
                                      ["gram", "high", "low", "from", "to"])
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of the segments, with its start."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            data = np.frombuffer(batch.column("bytes")[row].as_buffer(), np.uint8)
-            up, back = powers(len(data) + 1)
-            total = np.concatenate([[np.uint64(0)], np.cumsum(LETTERS[data] * up[:-1])])
-            n = len(data) - WINDOW + 1
-            hashes = mix((total[WINDOW:] - total[:-WINDOW]) * back[:n])
-            same = [pa.array(np.full(n, batch.column(c)[row].as_py())) for c in ("gram", "high", "low")]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(n, dtype=np.int32)), pa.array(hashes.view(np.int64))],
-                                             ["gram", "high", "low", "from", "window"])
-
-
 def repeated_pieces(docs: DataFrame) -> DataFrame:
     """(id, version, from, to): bytes of the rows (id, version, text) that repeated windows cover, in pieces that may overlap."""
     key = ["gram", "high", "low"]
@@ -192,13 +178,15 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
     cut = (join_by_hash(docs, asked, ["id", "version"]).dropDuplicates(["id", "version"])
            .select(F.encode("text", "UTF-8").alias("data"), F.explode("asked").alias("s"))
            .select("s.gram", "s.high", "s.low", "s.kinds", "s.anchor", F.expr("substring(data, s.start + 1, s.length)").alias("bytes")))
-    cut = checkpointed(cut)
-    sorted_ones = map_groups(cut.where(F.col("kinds") <= MOST_SORTED), ["gram"], _sorted_groups, "gram long, high long, low long, from int, to int")
-    windows = cut.where(F.col("kinds") > MOST_SORTED).mapInArrow(_window_hashes, "gram long, high long, low long, from int, window long")
-    twice = windows.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    counted = join_by_hash(windows, twice, ["gram", "window"]).groupBy(*key).agg(F.min("from").alias("from"), (F.max("from") + WINDOW).alias("to"))
+    blocks = F.ceil(F.col("kinds") / BLOCK)
+    cut = cut.withColumn("blocks", blocks).withColumn("home", F.pmod("high", "blocks"))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                           lambda other: F.least("home", other) * F.col("blocks") + F.greatest("home", other))
+    # A block is sorted alone only if there is no other.
+    met = cut.withColumn("meeting", F.explode(F.filter(meetings, lambda m: (F.col("blocks") == 1) | (m % (F.col("blocks") + 1) != 0))))
+    compared = map_groups(met, ["gram", "meeting"], _sorted_groups, "gram long, high long, low long, from int, to int")
     whole = kinds.where("n > 1").select(*key, F.lit(0).alias("from"), F.col("at.length").alias("to"))
-    covered = whole.unionByName(sorted_ones.unionByName(counted).where("to > 0"))
+    covered = whole.unionByName(compared.where("to > 0"))
     covered = covered.groupBy(*key).agg(F.min("from").alias("from"), F.max("to").alias("to"))
     return join_by_hash(text_segments(docs), covered, key).select("id", "version", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
 

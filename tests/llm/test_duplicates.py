@@ -135,10 +135,10 @@ def test_short_shared_lines_far_apart_stay(spark):
     assert without_repeated(spark, texts) == texts
 
 
-@pytest.mark.parametrize("most_sorted", [1000, 1])
-def test_repeated_bytes(spark, monkeypatch, most_sorted):
-    """All groups are sorted, or the windows of all are counted."""
-    monkeypatch.setattr(repeated_bytes, "MOST_SORTED", most_sorted)
+@pytest.mark.parametrize("block", [1000, 2])
+def test_repeated_bytes(spark, monkeypatch, block):
+    """With small blocks the segments of one anchor meet in many tasks."""
+    monkeypatch.setattr(repeated_bytes, "BLOCK", block)
     rng = random.Random(6)
     word = lambda n: "".join(rng.choice("abcdefg é") for _ in range(n))
     shared, long = word(420), word(900)
@@ -156,3 +156,24 @@ def test_repeated_bytes(spark, monkeypatch, most_sorted):
         assert bytes(found[i].kept) == bytes(b for k, b in enumerate(d) if (i, k) not in gone), i
         assert found[i].n_bytes == len(d)
         assert sum(r.end - r.start for r in found[i].removed) == sum((i, k) in gone for k in range(len(d)))
+
+
+def test_many_different_segments_at_one_anchor(spark):
+    """A template of 250 bytes stands in 1,500 texts; every third one repeats a few bytes more than a window of another."""
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    template, before, texts = word(250), word(80), []
+    for i in range(1500):
+        texts.append(word(200) + template + word(200) if i % 3 else word(150) + before + template + f"{i // 6:04d}" * 18 + word(150))
+    found = repeated_bytes.remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    seen = {}
+    for i, t in enumerate(texts):
+        for at in range(len(t) - 399):
+            seen.setdefault(t[at:at + 400], []).append((i, at))
+    removed = [set() for _ in texts]
+    for places in seen.values():
+        for i, at in places if len(places) > 1 else ():
+            removed[i].update(range(at, at + 400))
+    assert any(removed) and not all(removed)
+    for r in found:
+        assert {k for run in r.removed for k in range(run.start, run.end)} == removed[r.doc_id]
