@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.ids import is_uuid
 from keyloom.operators import facts as ops
 from keyloom.operators import windows as window_ops
+from keyloom.operators.merged_windows import merge_windows
 from keyloom.plans import common
 
 ACTIVITY_WINDOW_MS = 30_000
@@ -75,13 +76,19 @@ def game_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("moves", F.lit(0)).alias("moves"))
 
 
-def _count_player(counts, item):
-    """Adds one command to the map of commands by player."""
-    name = item["value"]
-    more = F.map_concat(F.map_filter(counts["players"], lambda k, v: k != name),
-                        F.create_map(name, F.coalesce(F.try_element_at(counts["players"], name), F.lit(0)) + 1))
-    return F.named_struct(F.lit("commands"), counts["commands"] + 1,
-                          F.lit("players"), F.when(name == "", counts["players"]).otherwise(more))
+def _add_commands(players: dict, player: str, n: int) -> dict:
+    """Commands by player, with ``n`` more of one; "" stands for no player."""
+    return {**players, player: players.get(player, 0) + n}
+
+
+def _add_all(a: dict, b: dict) -> dict:
+    return {**a, **{player: a.get(player, 0) + n for player, n in b.items()}}
+
+
+def _activity(players: dict) -> dict:
+    named = {p[1:]: n for p, n in players.items() if p}
+    top = min(named, key=lambda p: (-named[p], p), default=None)
+    return {"commands": sum(players.values()), "players": len(named), "top_player": top, "top_commands": named.get(top, 0)}
 
 
 def game_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +96,5 @@ def game_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     records = common.records(spark, data_dir, "s3", where=window_ops.window_input_filter())
     # A mark before the name keeps an empty name apart from no player.
     named = records.withColumn("value", F.coalesce(F.concat(F.lit("="), ops.command_player(F.col("value"))), F.lit("")))
-    init = F.named_struct(F.lit("commands"), F.lit(0), F.lit("players"), F.create_map().cast("map<string,int>"))
-
-    def finish(counts):
-        ranked = F.array_sort(F.transform(F.map_entries(counts["players"]), lambda e: F.named_struct(
-            F.lit("less"), -e["value"], F.lit("player"), F.substring(e["key"], 2, 1 << 30))))
-        top = F.get(ranked, F.lit(0))
-        return F.named_struct(F.lit("commands"), counts["commands"], F.lit("players"), F.size(counts["players"]),
-                              F.lit("top_player"), top["player"], F.lit("top_commands"), F.coalesce(-top["less"], F.lit(0)))
-
-    folded = window_ops.fold_windows(named, ACTIVITY_WINDOW_MS, init, _count_player, finish)
-    number = lambda name: F.col(f"value.{name}").cast("long").alias(name)
-    return folded.select("key", "window_start", "window_end", number("commands"), number("players"),
-                         "value.top_player", number("top_commands"))
+    return merge_windows(named, ACTIVITY_WINDOW_MS, dict, _add_commands, _add_all, _activity,
+                         "commands long, players long, top_player string, top_commands long")
