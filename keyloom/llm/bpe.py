@@ -32,7 +32,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SETTLED = ("\x00-ԯḀ-⁯₠-₿℀-↋←-⏿─-➿"
            "　-鿯가-힣＀-￯\U0001f300-\U0001f64f")
 #: Encoded words kept from batch to batch of a task.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 #: Pairs of tokens kept likewise, with whether they can stand side by side.
 REMEMBERED_PAIRS = 400_000
 #: Texts whose words are held as Python strings at the same time.
@@ -221,8 +221,8 @@ def _pieces(tokenizer_json: str) -> dict[int, bytes]:
     return token_bytes(json.loads(tokenizer_json))
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids", decodes: str = "decodes") -> DataFrame:
-    """Adds ``ids``, the token ids of the column ``text``, and ``decodes``, whether they decode to it.
+def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids", decodes: str | None = "decodes") -> DataFrame:
+    """Adds ``ids``, the token ids of the column ``text``, and ``decodes``, whether they decode to it (None: no such column).
 
     Null and empty texts get an empty list.  Other columns stay as they are;
     those already named so are replaced.  Repeated rows are encoded alike.
@@ -230,7 +230,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = None, _pieces(shared.value)
+        encoder, pieces = None, _pieces(shared.value) if decodes else None
         for batch in batches:
             encoder = encoder or _encoder(shared.value)
             packed = [ids for i in range(0, len(batch), TEXTS_AT_ONCE)
@@ -238,15 +238,19 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids:
             values = np.frombuffer(b"".join(packed), "<i4")
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype("i4")
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
-            same = [decode(values[a:b], pieces) == (t or "") for a, b, t in zip(ends[:-1], ends[1:], batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], column, pa.array(same, pa.bool_())], schema=out)
+            added = [column]
+            if decodes:
+                same = [decode(values[a:b], pieces) == (t or "") for a, b, t in zip(ends[:-1], ends[1:], batch.column(0).to_pylist())]
+                added.append(pa.array(same, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *added], schema=out)
         if encoder:
             encoder.forget()
 
     rest = [c for c in docs.columns if c not in (ids, decodes)]
     given = docs.select(F.col(f"`{text}`").alias("_encoded_text"), *[F.col(f"`{c}`") for c in rest])
-    schema = T.StructType([*given.schema.fields[1:], T.StructField(ids, T.ArrayType(T.IntegerType(), False), False),
-                           T.StructField(decodes, T.BooleanType(), False)])
+    schema = T.StructType([*given.schema.fields[1:], T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
+    if decodes:
+        schema = schema.add(decodes, T.BooleanType(), False)
     from pyspark.sql.pandas.types import to_arrow_schema
     out = to_arrow_schema(schema)
     return given.mapInArrow(apply, schema)

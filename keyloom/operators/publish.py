@@ -1,27 +1,8 @@
-"""Publishing records to a topic folder: the log envelope, written by topic."""
+"""Writing records into a folder per topic, for readers that need no offsets."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def to_topic(records: DataFrame, topic: str, key: Column | str | None = None,
-             value: Column | str = "value", keep=()) -> DataFrame:
-    """Records re-addressed to ``topic``.
-
-    ``key`` is a column, a constant text (every record under one key) or
-    ``None`` (records without a key).  ``keep`` names source columns to
-    carry along, such as the source partition and offset.
-    """
-    if key is None:
-        key_col = F.lit(None).cast("string")
-    elif isinstance(key, str):
-        key_col = F.lit(key)
-    else:
-        key_col = key
-    value_col = F.col(value) if isinstance(value, str) else value
-    return records.select(F.lit(topic).alias("topic"), key_col.alias("key"), value_col.alias("value"), *keep)
+from pyspark.sql import DataFrame
 
 
 def write_topics(published: DataFrame, folder: str, mode: str = "append") -> None:

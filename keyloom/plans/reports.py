@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators import facts as fact_ops
+from keyloom.operators import stores
 from keyloom.operators.ordered import LOG_SEGMENT, asof_sums
 from keyloom.operators.publish import write_topics
 from keyloom.plans import common
@@ -111,18 +112,25 @@ def fold_window_updates(updates: DataFrame, snapshot: DataFrame | None = None) -
                 .select("batch_id", "key", "window_start", "last.window_end", "last.count"))
 
 
-def write_snapshot(snapshot: DataFrame, folder: str) -> None:
-    """Writes a snapshot in ranges of key and window start, so a lookup reads few files and row groups."""
-    (snapshot.repartitionByRange("key", "window_start").sortWithinPartitions("key", "window_start")
-             .write.parquet(folder))
+def window_store_compaction(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """All updates that a window store wrote, folded into its current table.
 
-
-def window_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All updates that a window store wrote, folded into its current table."""
-    run = new_run_dir(spark, "window_store_compaction")
-    updates = spark.read.schema(UPDATE_SCHEMA).parquet(f"{data_dir}/window_updates.parquet")
-    write_snapshot(fold_window_updates(updates), f"{run}/snapshot")
-    current = spark.read.schema(UPDATE_SCHEMA).parquet(f"{run}/snapshot")
+    The snapshot is the store ``window_counts`` in ``run_dir``, in ranges of key
+    and window start.  Called again with the same folder, only batches that it
+    has not seen yet are folded into it.
+    """
+    run = run_dir or new_run_dir(spark, "window_store_compaction")
+    updates, snapshot = spark.read.schema(UPDATE_SCHEMA).parquet(f"{data_dir}/window_updates.parquet"), None
+    batches = updates.select("batch_id").distinct()
+    if stores.has_store(spark, run, "window_counts"):
+        snapshot = stores.read_store(spark, run, "window_counts")
+    if stores.has_store(spark, run, "folded_batches"):
+        known = stores.read_store(spark, run, "folded_batches")
+        updates, batches = updates.join(known, "batch_id", "left_anti"), batches.union(known).distinct()
+    # Folding a batch twice changes nothing, so the list of batches may lag behind.
+    stores.materialize(fold_window_updates(updates, snapshot), run, "window_counts", sort_by=["key", "window_start"])
+    stores.materialize(batches, run, "folded_batches", sort_by=["batch_id"])
+    current = stores.read_store(spark, run, "window_counts")
     return current.where(F.col("count").isNotNull()).select("key", "window_start", "window_end", "count")
 
 

@@ -98,13 +98,15 @@ def token_counts(recs: DataFrame, pattern: str = WORD_SPLIT) -> DataFrame:
     return toks.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count of s1, materialized as the store ``word_count``.
+def word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Word count of s1, materialized as the store ``word_count`` in ``run_dir``.
 
     Tokens are the lower-cased value split at anything but Unicode letters,
-    marks, digits and underscore.  Lookups read the written store.
+    marks, digits and underscore.  Others open the store with
+    ``stores.read_store(spark, run_dir, "word_count")``; counting again gives
+    it a new version.
     """
-    run = new_run_dir(spark, "word_count")
+    run = run_dir or new_run_dir(spark, "word_count")
     stores.materialize(token_counts(s1_values(spark, data_dir)), run, "word_count", sort_by=["token"])
     return stores.read_store(spark, run, "word_count")
 
@@ -122,14 +124,14 @@ def word_count_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.groupBy("value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def state_range(spark: SparkSession, data_dir: str, lo: str = "br", hi: str = "dr") -> DataFrame:
+def state_range(spark: SparkSession, data_dir: str, lo: str = "br", hi: str = "dr", store_dir: str | None = None) -> DataFrame:
     """Word-count store entries with ``lo <= token <= hi`` (code point order).
 
-    The range filter is pushed into the store's Parquet scan.
+    ``store_dir`` is the run folder of an earlier ``word_count``, whose store is
+    then read without looking at the log; otherwise the words are counted
+    first.  The range filter is pushed into the store's Parquet scan.
     """
-    run = new_run_dir(spark, "state_range")
-    stores.materialize(token_counts(s1_values(spark, data_dir)), run, "word_count", sort_by=["token"])
-    store = stores.read_store(spark, run, "word_count")
+    store = stores.read_store(spark, store_dir, "word_count") if store_dir else word_count(spark, data_dir)
     return store.where((F.col("token") >= F.lit(lo)) & (F.col("token") <= F.lit(hi)))
 
 

@@ -19,11 +19,12 @@ from keyloom.functions.ids import is_uuid
 from keyloom.functions.text import tokens
 from keyloom.functions.times import from_millis
 from keyloom.operators import facts as fact_ops
+from keyloom.operators import tables
+from keyloom.operators.ordered import running_count_in_log
 from keyloom.plans import common
 from keyloom.session import new_run_dir, shuffle_partitions
 from keyloom.sources.log import LOG_SCHEMA, dedup_records, read_log_stream, topic_records
 from keyloom.sources.tables import FACT_SCHEMA
-from keyloom.streaming import stateful
 from keyloom.streaming import windows as swin
 from keyloom.streaming.regroup import regroup_batches
 from keyloom.streaming.runner import (batch_store_writer, read_batch_store, read_written,
@@ -130,19 +131,19 @@ def stream_count(spark: SparkSession, data_dir: str, files_per_batch: int | None
     and the final counts kept as the store ``key_count``."""
     run = run_dir or new_run_dir(spark, "stream_count")
     s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    updates = stateful.running_counts(s)
     store_path = f"{run}/stores/key_count"
     topic_path = f"{run}/topics/s1_counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.select("key", "value").write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
-        (batch.groupBy("key").agg(F.max("n").alias("count"))
-              .write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}"))
-        batch.unpersist()
-
-    run_available(updates.writeStream.outputMode("append").foreachBatch(write),
-                  f"{run}/checkpoints/s1_counts")
+        stored = read_written(spark, store_path, "key string, count bigint, batch_id long").where(F.col("batch_id") < batch_id)
+        known = stored.groupBy("key").agg(F.max("count").alias("known"))
+        counted = running_count_in_log(batch.select("key", "partition", "offset"), ["key"]).join(known, "key", "left")
+        counted = counted.select("key", (F.col("n") + F.coalesce("known", F.lit(0))).alias("n")).persist()
+        counted.select("key", F.col("n").cast("string").alias("value")).write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
+        counted.groupBy("key").agg(F.max("n").alias("count")).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+        counted.unpersist()
+
+    run_available(s.writeStream.outputMode("append").foreachBatch(write), f"{run}/checkpoints/s1_counts")
     return read_written(spark, topic_path, "key string, value string").select("key", "value")
 
 
@@ -151,10 +152,23 @@ def stream_table_aggregate(spark: SparkSession, data_dir: str, files_per_batch:
     remove-every-occurrence subtractor; every change written to a topic folder."""
     run = run_dir or new_run_dir(spark, "stream_table_aggregate")
     s = topic_stream(spark, data_dir, "s1", files_per_batch=files_per_batch).where(F.col("key").isNotNull())
-    changes = stateful.append_remove_changes(s)
-    folder = f"{run}/topics/s1_aggregate"
-    to_topic_folder(changes, folder, f"{run}/checkpoints/s1_aggregate")
-    return read_written(spark, folder, "partition int, offset long, phase string, key string, value string")
+    folder, rows_path = f"{run}/topics/s1_aggregate", f"{run}/state/s1_rows"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("partition", "offset", "key", "value").persist()
+        stored = read_written(spark, rows_path, "key string, value string, batch_id long").where(F.col("batch_id") < batch_id)
+        held = stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value")).join(batch.select("key").distinct(), "key", "left_semi")
+        # What a key held before stands in front of its new records.
+        before = held.select(F.lit(-1).alias("partition"), F.lit(0).cast("long").alias("offset"), "key", "value")
+        changes = tables.append_remove_changelog(batch.unionByName(before)).where("partition >= 0")
+        changes.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        last = F.max_by("value", F.struct("partition", "offset")).alias("value")
+        batch.groupBy("key").agg(last).write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    run_available(s.writeStream.outputMode("append").foreachBatch(write), f"{run}/checkpoints/s1_aggregate")
+    found = read_written(spark, folder, "partition int, offset long, phase string, key string, value string")
+    return found.select("partition", "offset", "phase", "key", "value")
 
 
 def stream_derive_facts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

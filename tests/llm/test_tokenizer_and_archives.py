@@ -51,6 +51,7 @@ def test_encode_and_decode_table(spark, spec, library):
     assert [r.ids for r in found] == [library.encode(t or "", add_special_tokens=False).ids for _, t, _ in rows]
     assert {r.decoded_by for r in found} == {"kept"}
     assert bpe.encode_texts(docs.where("false"), spec).count() == 0
+    assert bpe.encode_texts(docs, spec, decodes=None).drop("ids").columns == docs.drop("ids").columns
 
 
 def test_archives_round_trip(spark):

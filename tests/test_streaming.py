@@ -1,6 +1,7 @@
 """Streams: several micro-batches give the batch result; restarts and
-replayed batches add nothing; consumption resumes after a stop."""
+replayed batches add nothing."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from keyloom import streaming
 from keyloom.plans import common, windows, words
 from keyloom.streaming.runner import run_available, to_topic_folder
+from keyloom.sources.log import LOG_SCHEMA
 from keyloom.streaming.jobs import topic_stream
 
 
@@ -95,3 +97,21 @@ def test_sliding_fold_stream_equals_batch(spark, split_log):
     recs = common.records(spark, split_log, "s1")
     batch = W.sliding_fold(recs, 30_000, init="", grace_ms=0)
     assert rows(stream) == rows(batch.select("key", "window_start", "window_end", "value"))
+
+
+def test_table_changes_over_batches(spark, tmp_path):
+    """Values that change, are deleted and come back, with a file of the log for each batch."""
+    values = ["x", "y", None, None, "z", "", "x"]
+    records = [(0, i, k, values[(i + len(k)) % len(values)]) for i in range(40) for k in ["ab"[i % 2] * (1 + i % 3)]]
+    for n in range(4):
+        part = [("s1", p, o, k, v, dt.datetime(2026, 5, 4)) for p, o, k, v in records[n * 10:n * 10 + 10]]
+        spark.createDataFrame(part, LOG_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/topic_records_{n}.parquet")
+    found = {(r.offset, r.phase): r.value for r in streaming.stream_table_aggregate(spark, str(tmp_path), files_per_batch=1).collect()}
+    want, held = {}, {}
+    for _, o, k, v in records:
+        if held.get(k) is not None:
+            want[o, "subtract"] = ""
+        if v is not None:
+            want[o, "add"] = v
+        held[k] = v
+    assert found == want
