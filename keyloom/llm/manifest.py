@@ -33,9 +33,9 @@ def digest_of(*columns: Column | str) -> Column:
 
 
 def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Adds tree, the number of the row's group among all groups, and place, its number inside the group.
+    """Adds tree, the number of the row's group among all groups, place, its number inside the group, and width, the group's size.
 
-    Both start at 0; nulls come first, texts in order of their bytes.  Rows are
+    Numbers start at 0; nulls come first, texts in order of their bytes.  Rows are
     sorted once into ranges, so a group may be spread over any number of tasks;
     only the ranges' sizes are added up.
     """
@@ -43,7 +43,7 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     rows = checkpointed(ranged.withColumn("_at", F.monotonically_increasing_id()).withColumn("_range", F.spark_partition_id()))
     pieces = rows.groupBy(group, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    pieces = pieces.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "width": F.sum("_n").over(Window.partitionBy(group))})
     # A group's first piece numbers it: by range, then by its place in the range.
     starts = pieces.where("_before = 0").select(F.col(group).alias("_group"), "_first", "_range")
     in_range = Window.partitionBy("_range").orderBy("_first")
@@ -52,7 +52,7 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     ranges = ranges.select("_range", (F.sum("_groups").over(Window.orderBy("_range")) - F.col("_groups")).alias("_skipped"))
     starts = starts.join(ranges, "_range").select("_group", (F.col("_skipped") + F.col("_nth")).alias("tree"))
     pieces = pieces.join(starts, pieces[group].eqNullSafe(starts["_group"])).select(
-        F.col("_group"), F.col("_range").alias("_in"), "_first", "_before", "tree")
+        F.col("_group"), F.col("_range").alias("_in"), "_first", "_before", "tree", "width")
     found = rows.join(pieces, rows[group].eqNullSafe(pieces["_group"]) & (rows["_range"] == pieces["_in"]))
     return found.withColumn("place", F.col("_at") - F.col("_first") + F.col("_before")).drop("_at", "_range", "_group", "_in", "_first", "_before")
 
@@ -60,10 +60,9 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 def _grow(leaves: DataFrame, folder: str) -> DataFrame:
     """Writes the records of all trees, a folder for each height; returns tree, digest and height of the roots.
 
-    ``leaves`` has tree, place and digest.
+    ``leaves`` has tree, place, width (the number of the tree's leaves) and digest.
     """
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("width"))
-    level, height, roots = leaves.join(sizes, "tree").select("tree", "place", "width", "digest"), 0, None
+    level, height, roots = leaves, 0, None
     while True:
         done = level.where("width = 1").select("tree", "digest", F.lit(height).alias("height"))
         roots = done if roots is None else roots.unionByName(done)
@@ -84,15 +83,16 @@ def write_manifest(rows: DataFrame, folder: str, group: str = "source", order: s
 
     Rows of one ``group`` are ordered by ``order`` and then by digest; nulls
     come first in both, and repeated rows are leaves each.  All columns of
-    ``rows`` stay with the leaves, but for those named tree and place, which are
-    replaced.  An empty table has a manifest without a root.
+    ``rows`` stay with the leaves, but for those named tree, place and width, which
+    are replaced.  An empty table has a manifest without a root.
     """
     spark = rows.sparkSession
-    numbered(rows.drop("tree", "place"), group, [order, digest]).write.parquet(f"{folder}/leaves")
-    leaves = spark.read.parquet(f"{folder}/leaves").select("tree", "place", F.col(digest).alias("digest"))
+    numbered(rows.drop("tree", "place", "width"), group, [order, digest]).write.parquet(f"{folder}/leaves")
+    leaves = spark.read.parquet(f"{folder}/leaves").select("tree", "place", "width", F.col(digest).alias("digest"))
     roots = _grow(leaves, f"{folder}/trees")
+    roots = roots.withColumn("width", F.lit(roots.count()))
     roots.write.parquet(f"{folder}/roots")
-    tops = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "digest")
+    tops = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "width", "digest")
     _grow(tops, f"{folder}/top").write.parquet(f"{folder}/root")
 
 
@@ -103,7 +103,7 @@ def read_root(spark: SparkSession, folder: str) -> str | None:
 
 
 def _descend(roots: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
-    """Adds to the rows of ``wanted`` (tree, place, ...) the steps from the root of their tree down to them.
+    """Adds to the rows of ``wanted`` (tree, place, width, ...) the steps from the root of their tree down to them.
 
     ``roots`` has tree, digest, height, steps and columns that are handed down.
     """
@@ -122,7 +122,7 @@ def _descend(roots: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
         step = F.struct(side(F.lit(1), digit).alias("left"), side(digit + 2, F.lit(CHILDREN)).alias("right"))
         frontier = opened.join(below, ["tree", "_parent"]).withColumns(
             {"steps": F.concat("steps", F.array(step)), "digest": F.get("children", digit)}).drop("_parent", "children")
-    alone = wanted.join(roots.where("height = 0").drop("height", "digest"), "tree")
+    alone = wanted.where("width = 1").join(roots.where("height = 0").drop("height", "digest"), "tree")
     return alone if frontier is None else alone.unionByName(frontier.select(alone.columns))
 
 
@@ -138,11 +138,11 @@ def find_proofs(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
         leaves = leaves.join(wanted.distinct(), wanted.columns, "left_semi")
     root, roots = spark.read.parquet(f"{folder}/root"), spark.read.parquet(f"{folder}/roots")
     top = root.select("tree", "digest", "height", F.array().cast(_STEPS).alias("steps"), F.col("digest").alias("root"))
-    trees = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.col("digest").alias("subroot"), F.col("height").alias("_height"))
+    trees = roots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "width", F.col("digest").alias("subroot"), F.col("height").alias("_height"))
     found = checkpointed(_descend(top, trees, f"{folder}/top"))
     starts = found.select(F.col("place").alias("tree"), F.col("subroot").alias("digest"), F.col("_height").alias("height"), "steps", "subroot", "root")
-    kept = leaves.select(F.struct(*leaves.columns).alias("_leaf"), "tree", "place")
-    return _descend(starts, kept, f"{folder}/trees").select("_leaf.*", "subroot", "root", F.reverse("steps").alias("proof")).drop("tree", "place")
+    kept = leaves.select(F.struct(*leaves.columns).alias("_leaf"), "tree", "place", "width")
+    return _descend(starts, kept, f"{folder}/trees").select("_leaf.*", "subroot", "root", F.reverse("steps").alias("proof")).drop("tree", "place", "width")
 
 
 def fold_proof(digest: Column | str, proof: Column | str = "proof") -> Column:
