@@ -8,6 +8,7 @@ Spark's reader for binary files.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import re
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from keyloom.llm.components import join_by_hash
 
 SKIPPABLE = (0x184D2A5D).to_bytes(4, "little")
-VERSION = b"WARC/1.1"
+#: How a compressed dictionary begins; a plain one has a mark of its own.
+FRAME = (0xFD2FB528).to_bytes(4, "little")
+VERSION, VERSIONS = b"WARC/1.1", (b"WARC/1.0", b"WARC/1.1")
 REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 #: Smaller payloads are stored again rather than referred to.
 LEAST_SHARED_BYTES = 100
@@ -68,28 +71,50 @@ def build_record(page_id: int | None, url: str | None, payload: bytes, digest: s
     return VERSION + b"\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _check_digest(payload: bytes, stated: str) -> None:
+    """Raises CorruptArchive if the payload has another digest; SHA-1 and SHA-256, in hex or base 32, are checked."""
+    kind, _, value = stated.partition(":")
+    if (kind := kind.lower().replace("-", "")) in ("sha1", "sha256"):
+        digest = hashlib.new(kind, payload)
+        plain = base64.b32encode(digest.digest()).decode().rstrip("=")
+        if value.lower() != digest.hexdigest() and value.upper().rstrip("=") != plain:
+            raise CorruptArchive("the payload differs from its digest")
+
+
 def parse_record(record: bytes) -> dict:
-    """The fields of ``RECORDS`` of one record; raises CorruptArchive if headers, lengths or digest are wrong."""
+    """The fields of ``RECORDS`` of one record; raises CorruptArchive if headers, lengths or digest are wrong.
+
+    The payload of an HTTP record is what follows its HTTP headers, that of any
+    other record (such as warcinfo or metadata) its whole block.  Lengths and
+    digests are checked where a record states them; ids of pages are null in
+    archives that don't number them.  A revisit has the length and SHA-256 that
+    its headers state, or null.
+    """
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
-    if not found or version != VERSION:
-        raise CorruptArchive(f"not a {VERSION.decode()} record")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.decode().partition(":") for x in lines)}
+    if not found or version not in VERSIONS:
+        raise CorruptArchive("not a record of WARC 1.0 or 1.1")
+    fields = {k.strip().lower(): v.strip() for k, _, v in (x.decode(errors="replace").partition(":") for x in lines)}
     if missing := [name for name in REQUIRED if not fields.get(name)]:
         raise CorruptArchive(f"header without {', '.join(missing)}")
     length = int(fields["content-length"]) if fields["content-length"].isdigit() else -1
     if length != len(rest) - 4 or rest[-4:] != b"\r\n\r\n":
         raise CorruptArchive(f"Content-Length is {fields['content-length']}, the block has {len(rest) - 4} bytes")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    size = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
-    revisit = fields["warc-type"] == "revisit"
-    if not size or not revisit and (int(size[1]) != len(payload) or hashlib.sha256(payload).hexdigest() != digest):
-        raise CorruptArchive("the payload differs from its length or digest")
+    http, payload = b"", rest[:-4]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    size = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)", http)
+    stated = fields.get("warc-payload-digest", "")
     number = lambda name: int(fields[name]) if name in fields else None
-    return {"page_id": number("page-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
-            "refers_to": number("refers-to-page-id"), "payload_bytes": int(size[1]), "payload_digest": digest,
-            "payload": None if revisit else payload}
+    found = {"page_id": number("page-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
+             "refers_to": number("refers-to-page-id")}
+    if fields["warc-type"] == "revisit":
+        return found | {"payload_bytes": int(size[1]) if size else None, "payload": None,
+                        "payload_digest": stated[7:] if re.fullmatch("sha256:[0-9a-f]{64}", stated) else None}
+    if size and int(size[1]) != len(payload) and fields["warc-type"] == "response" and "warc-truncated" not in fields:
+        raise CorruptArchive(f"the HTTP length is {size[1].decode()}, the payload has {len(payload)} bytes")
+    _check_digest(payload, stated)
+    return found | {"payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest(), "payload": payload}
 
 
 def pack_archive(records: list[bytes]) -> bytes:
@@ -123,7 +148,13 @@ def read_archive(archive: bytes) -> Iterator[dict]:
         at = 8 + int.from_bytes(view[4:8], "little")
         if at > len(view):
             raise CorruptArchive("the dictionary frame is cut off")
-        words = zstandard.ZstdCompressionDict(bytes(view[8:at]))
+        data = bytes(view[8:at])
+        if data[:4] == FRAME:
+            try:
+                data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+            except zstandard.ZstdError as error:
+                raise CorruptArchive(f"the dictionary can't be unpacked: {error}") from error
+        words = zstandard.ZstdCompressionDict(data)
     context = zstandard.ZstdDecompressor(dict_data=words)
     while at < len(view):
         frame, parts, step = context.decompressobj(), [], 1 << 13

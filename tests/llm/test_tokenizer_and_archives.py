@@ -1,5 +1,6 @@
 """Token encoding and web archives against the libraries that define them, and exact round trips."""
 
+import base64
 import hashlib
 import os
 
@@ -82,6 +83,30 @@ def test_dictionary_frame_and_damage():
             list(warc.read_archive(zstandard.compress(broken)))
 
 
+def test_archives_of_other_writers():
+    """Made-up records with only the headers their types need, and a compressed dictionary."""
+    def record(kind, block, **more):
+        head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:x>", "WARC-Date": "2001-01-01T00:00:00Z", "Content-Length": len(block)} | more
+        return b"WARC/1.0\r\n" + "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    http = {"Content_Type": "application/http; msgtype=response"}
+    page = b"<p>no length stated</p>"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    records = [record("warcinfo", b"software: test\r\n\r\nmore", Content_Type="application/warc-fields"),
+               record("response", b"HTTP/1.1 200 OK\r\n\r\n" + page, WARC_Payload_Digest=sha1, **http),
+               record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", WARC_Payload_Digest=sha1, **http),
+               record("metadata", b"")]
+    samples = [f"made-up page {i} {i * 7919}".encode() * 20 for i in range(500)]
+    words = zstandard.train_dictionary(4096, samples)
+    packed = zstandard.compress(words.as_bytes())
+    archive = warc.SKIPPABLE + len(packed).to_bytes(4, "little") + packed
+    archive += b"".join(zstandard.ZstdCompressor(dict_data=words).compress(r) for r in records)
+    found = [(r["record_type"], r["payload_bytes"], r["payload"]) for r in warc.read_archive(archive)]
+    assert found == [("warcinfo", 22, b"software: test\r\n\r\nmore"), ("response", len(page), page), ("revisit", None, None), ("metadata", 0, b"")]
+    with pytest.raises(warc.CorruptArchive):
+        warc.parse_record(records[1].replace(b"<p>", b"<b>"))
+
+
 def test_empty_table_has_no_archive(spark):
     folder = new_run_dir(spark, "archive-test")
     rows = spark.createDataFrame([(1, "u", b"x")], "page_id long, url string, payload binary").where(F.lit(False))
