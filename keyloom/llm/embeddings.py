@@ -22,6 +22,8 @@ from keyloom.llm.grouped import map_groups
 
 #: Members of a bucket that one task compares with each other.
 BLOCK = 1024
+#: Small tables have this many hyperplanes per hash table.
+LEAST_BITS = 10
 
 
 def tables_needed(cosine: float, bits: int, miss: float) -> int:
@@ -108,8 +110,13 @@ def _links_in_buckets(table: pa.Table, bounds: np.ndarray, cosine: float) -> Ite
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (mine[some], links[some], least[some])], ["id", "links", "least"])
 
 
+def bits_needed(count: int) -> int:
+    """Hyperplanes per table that leave about BLOCK of ``count`` unlike vectors in a bucket, from LEAST_BITS to 30."""
+    return min(max(LEAST_BITS, math.ceil(math.log2(max(count, 1) / BLOCK))), 30)
+
+
 def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", cosine: float = 0.9,
-                           bits: int = 10, miss: float = 1e-4, seed: int = 11) -> DataFrame:
+                           bits: int | None = None, miss: float = 1e-4, seed: int = 11) -> DataFrame:
     """vec_id, n_links and component_id of every row.
 
     Vectors are linked if their cosine is at least ``cosine``.  n_links counts
@@ -118,10 +125,12 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     non-finite components, link with nothing; nor do vectors of different
     lengths.  Rows that share an id belong together and have their links added.
 
-    ``bits`` hyperplanes make a table; raise it with the logarithm of the number
-    of vectors, so that buckets of unlike vectors stay small.  A pair right at
-    ``cosine`` is missed with a chance of at most ``miss``.
+    ``bits`` hyperplanes make a table.  By default they grow with the logarithm
+    of the number of vectors, so that unlike vectors fill about one block per
+    bucket at any size.  A pair right at ``cosine`` is missed with a chance of at
+    most ``miss``.
     """
+    bits = bits or bits_needed(vectors.count())
     tables = tables_needed(cosine, bits, miss)
     signed = checkpointed(_signatures(usable_vectors(vectors, vec_id, embedding), bits, tables, seed))
     rows = signed.select("id", F.posexplode("keys").alias("number", "key")).withColumn(

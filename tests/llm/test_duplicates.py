@@ -98,6 +98,10 @@ def test_near_duplicate_vectors(spark, monkeypatch, block):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (sum(i in e for e in links), want[i]) for i in range(len(rows))}
 
 
+def test_hash_tables_grow_with_the_vectors():
+    assert [embeddings.bits_needed(n) for n in (0, 10_000, 10**7, 10**9)] == [10, 10, 14, 20]
+
+
 def test_patience_alignment():
     assert line_overlap.patience_align(list("abcxd"), list("zabcd")) == [(0, 1), (1, 2), (2, 3), (4, 4)]
     assert line_overlap.patience_align([], list("ab")) == []
