@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.components import checkpointed, join_by_hash
 
+#: Larger tables of steps are joined by a shuffle.
+MOST_COPIED_BYTES = 8 << 20
+
 
 def poisson_steps(rate: Column) -> Column:
     """P(X <= k) for k = 0, 1, ... up to where the rest is below what a uniform double can hit.
@@ -54,14 +57,26 @@ def source_rates(docs: DataFrame, source: str = "source", text: str = "text", we
     return sizes.select("source", "size", F.when(F.col("size") > 0, rate).otherwise(F.lit(float(epochs))).alias("rate"))
 
 
+def _with_steps(rates: DataFrame) -> DataFrame:
+    """The Poisson steps of each source, to be copied to all tasks if they are small enough for that.
+
+    There are few sources as a rule, and then no text has to move to meet its
+    source's steps.
+    """
+    steps = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
+    numbers, names = rates.agg(F.sum(F.col("rate") + 9 * F.sqrt("rate") + 21), F.sum(F.length("source"))).first()
+    return F.broadcast(steps) if 8 * (numbers or 0) + 4 * (names or 0) <= MOST_COPIED_BYTES else steps
+
+
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: dict[str, float] | None = None, power: float = 0.5, epochs: float = 1.0, seed: int = 1) -> DataFrame:
     """The documents repeated to the rates of ``source_rates``, in random order, with ``copy`` counted from 1.
 
-    Rows with the same id and text are repeated alike.  Rows lie in partitions
+    Rows with the same id and text are repeated alike; null ids and texts count
+    as values.  A column named ``copy`` is replaced.  Rows lie in partitions
     and places that depend on a hash of seed, document and copy only.
     """
-    steps = source_rates(docs, source, text, weights, power, epochs).select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
+    steps = _with_steps(source_rates(docs, source, text, weights, power, epochs))
     drawn = F.xxhash64(F.lit(seed), doc_id, text)
     uniform = F.shiftrightunsigned(drawn, 11).cast("double") / float(1 << 53)
     named = docs.withColumns({"_source": F.coalesce(F.col(source).cast("string"), F.lit("")), "_drawn": drawn, "_uniform": uniform})

@@ -86,25 +86,28 @@ def find_spans(text: Column, kind: Kind) -> Column:
     """All spans of one kind in a text, from left to right; empty for null.
 
     A text is cut at the matches; the lengths of the pieces and matches give the
-    positions.
+    positions.  Context is what stands in the CONTEXT characters before a span,
+    earlier spans included, so that one word can introduce a list of numbers.
     """
     pieces, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,before:string>>")
-    state = lambda at, recent, spans: F.named_struct(F.lit("at"), at, F.lit("recent"), recent, F.lit("spans"), spans)
+    state = lambda at, tail, recent, spans: F.named_struct(F.lit("at"), at, F.lit("tail"), tail, F.lit("recent"), recent, F.lit("spans"), spans)
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT)) if kind.context else F.lit("")
 
     def add(s: Column, pair: Column) -> Column:
         start = s["at"] + F.length(pair["piece"])
         end = start + F.length(pair["found"])
-        span = F.named_struct(F.lit("start"), start, F.lit("end"), end, F.lit("before"), F.right(pair["piece"], F.lit(CONTEXT)))
+        span = F.named_struct(F.lit("start"), start, F.lit("end"), end, F.lit("before"), last(s["tail"], pair["piece"]))
+        tail = last(s["tail"], pair["piece"], pair["found"])
         # Appending copies the list, so spans gather in a short one first.
         full = F.size(s["recent"]) >= 256
-        more = state(end, F.concat(F.when(full, none).otherwise(s["recent"]), F.array(span)),
+        more = state(end, tail, F.concat(F.when(full, none).otherwise(s["recent"]), F.array(span)),
                      F.when(full, F.concat(s["spans"], s["recent"])).otherwise(s["spans"]))
         holds = kind.holds(pair["found"]) if kind.holds else F.lit(True)
-        return F.when(holds, more).otherwise(state(end, s["recent"], s["spans"]))
+        return F.when(holds, more).otherwise(state(end, tail, s["recent"], s["spans"]))
 
     pairs = F.zip_with(F.slice(pieces, 1, F.size(found)), found, lambda p, f: F.named_struct(F.lit("piece"), p, F.lit("found"), f))
-    spans = F.aggregate(pairs, state(F.lit(0), none, none), add, lambda s: F.concat(s["spans"], s["recent"]))
+    spans = F.aggregate(pairs, state(F.lit(0), F.lit(""), none, none), add, lambda s: F.concat(s["spans"], s["recent"]))
     score = lambda s: F.lit(kind.score)
     if kind.context:
         score = lambda s: (F.lit(kind.score) + F.when(s["before"].rlike(kind.context), 0.4).otherwise(0.0)

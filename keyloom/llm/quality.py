@@ -115,7 +115,10 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     lines = checkpointed(lines.select("id", "text_hash", "host", "position", F.col("mark.h").alias("line"), "mark.words"))
     spread = (lines.select("host", "line", "text_hash").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents))
-    hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).agg(F.count("*").alias("size"))
+    # Both sides of the share count distinct texts; a page that a host has thousands of times doesn't hide its menus.
+    hosts = (docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
+             .select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("text_hash")).distinct()
+             .groupBy("host").agg(F.count("*").alias("size")))
     above = join_by_hash(spread, hosts, ["host"]).where(F.col("n") > most_share * F.col("size")).select("host", "line")
     removed = join_by_hash(lines, above, ["host", "line"]).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("position", "words")).alias("removed"))
@@ -127,6 +130,8 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     keep: list[str] | None = None) -> DataFrame:
     """Adds the measures, base_failed, removed_lines, removed_words and kept to every row.
 
+    Columns of these names are replaced.  Null texts count as empty and fail.
+
     base_failed: fewer than LEAST_WORDS words, or over half of them in repeated
     three-word runs.  kept is false for those, and for documents of whose words
     less than LEAST_LEFT are left without the host's boilerplate lines.

@@ -54,8 +54,8 @@ def _target(url: Column, href: Column) -> Column:
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges (src, dst) from each page to its canonical address and its refresh target.
 
-    Both ends are alias keys.  Pages with a null URL or HTML, or without such a
-    tag, give none.
+    Both ends are full addresses; the target need not be a page of the table.
+    Pages with a null URL or HTML, or without such a tag, give none.
     """
     tags = F.regexp_extract_all(F.col(html), F.lit(r"(?i)<(?:link|meta)\s[^<>]*+>"), F.lit(0))
     tag = F.col("tag")
@@ -65,8 +65,8 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
                   F.regexp_extract(tag, r"(?i)url\s*=\s*['\"]?([^\"'\s>]+)", 1)))
     links = (pages.select(F.col(url).alias("url"), F.explode(tags).alias("tag"))
              .select("url", href.alias("href")).where("href != ''"))
-    return (links.select(alias_key(F.col("url")).alias("src"), alias_key(_target(F.col("url"), F.col("href"))).alias("dst"))
-            .where("src != dst"))
+    return (links.select(F.col("url").alias("src"), _target(F.col("url"), F.col("href")).alias("dst"))
+            .where(alias_key(F.col("src")) != alias_key(F.col("dst"))))
 
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
@@ -88,19 +88,26 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str, str]], links: DataFr
     """Adds host, path, rule and verdict (allow or block) to each row.
 
     A rule that fits the address itself decides.  For the others, ``links``
-    (src, dst alias keys, such as redirects and canonical links) and equal alias
+    (src, dst addresses, such as redirects and canonical links) and equal alias
     keys tie addresses into groups: a group with an allowed member is allowed,
-    else one with a blocked member is blocked, else it is allowed.  Null URLs
+    else one with a blocked member is blocked, else it is allowed.  Both ends of
+    a link are members, also if ``urls`` doesn't have them.  Null URLs
     and URLs without ``://`` have empty host and path and are allowed.  Repeated
     rows get the same verdict; columns of the same names are replaced.
     """
     address = F.col(f"`{url}`")
     judged = (urls.withColumns({"host": host_of(address), "path": path_of(address), "_alias": alias_key(address)})
               .withColumn("_own", matching_rule(F.col("host"), F.col("path"), rules)))
-    keyed = judged.where("_own is not null and _alias is not null").select("_alias", F.col("_own.verdict").alias("v"))
+    keyed = judged.select("_alias", F.col("_own.verdict").alias("v"))
+    if links is not None:
+        ends = links.select(F.explode(F.array("src", "dst")).alias("end"))
+        keyed = keyed.unionByName(ends.select(alias_key(F.col("end")).alias("_alias"),
+                                              matching_rule(host_of(F.col("end")), path_of(F.col("end")), rules)["verdict"].alias("v")))
+    keyed = keyed.where("v is not null and _alias is not null")
     by_alias = keyed.groupBy("_alias").agg(F.max(F.col("v") == "allow").alias("allow"), F.max(F.col("v") == "block").alias("block"))
     if links is not None:
-        groups = connected_components(links).select(F.col("node").alias("_alias"), F.col("component").alias("_group"))
+        edges = links.select(alias_key(F.col("src")).alias("src"), alias_key(F.col("dst")).alias("dst"))
+        groups = connected_components(edges).select(F.col("node").alias("_alias"), F.col("component").alias("_group"))
         # Each alias outside the links is a group of its own and keeps its verdict.
         in_group = join_by_hash(by_alias, groups, ["_alias"])
         of_group = in_group.groupBy("_group").agg(F.max("allow").alias("allow"), F.max("block").alias("block"))

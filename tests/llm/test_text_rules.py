@@ -59,6 +59,14 @@ def test_lines_beside_a_longer_shared_line_are_boilerplate(spark):
     assert {r.doc_id: sorted(r.removed_lines) for r in found} == {i: [0, 11, 12] for i in range(60)} | {100 + i: [0, 2, 3] for i in range(30)}
 
 
+def test_copies_of_another_page_do_not_hide_a_menu(spark):
+    name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
+    rows = [(i, f"Home Products Contact\nown words of page {name(i)}", "a") for i in range(60)]
+    rows += [(100 + i, "one page that the host has very often", "a") for i in range(13_000)]
+    found = quality.boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {i: [0] for i in range(60)}
+
+
 def luhn(digits):
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
@@ -83,7 +91,9 @@ def test_personal_data_equals_plain_patterns(spark):
 
 @pytest.mark.parametrize("text, kinds", [
     ("IBAN GB82 WEST 1234 5698 7654 32", ["iban"]), ("IBAN GB82 WEST 1234 5698 7654 33", []), ("GB82WEST12345698765432", ["iban"]),
-    ("call 303 555 1234 now", ["national_phone"]), ("order 303 555 1234", []), ("303-555-1234", []), ("SSN 123-45-6789", ["social_security"]), ("123-45-6789", [])])
+    ("call 303 555 1234 now", ["national_phone"]), ("order 303 555 1234", []), ("303-555-1234", []), ("SSN 123-45-6789", ["social_security"]), ("123-45-6789", []),
+    ("phone 303-555-1234, 303-555-9999", ["national_phone"] * 2), ("SSN 123-45-6789 and 123-45-6780", ["social_security"] * 2),
+    ("phone 303-555-1234" + " filler" * 6 + " 303-555-9999", ["national_phone"])])
 def test_checksums_and_context_decide(spark, text, kinds):
     # Example numbers from public documentation, and made-up ones.
     row = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).withColumn(
@@ -100,7 +110,8 @@ def test_url_rules_and_aliases(spark):
     rows = [(1, "http://a.COM/p", None), (2, "https://www.bad.com/x/1?q", ""), (3, "http://bad.com/y", None), (4, None, None), (5, "no scheme", None),
             (6, "http://mirror.net/1", canonical("http://evil.org/1.html")), (7, "https://www.mirror.net/1/?utm_source=a#top", None),
             (8, "http://other.net/", '<meta http-equiv="refresh" content="0; url=/moved">'), (9, "http://other.net/moved", canonical("http://a.com/p")),
-            (10, "http://evil.org/1", None), (11, "http://notevil.org/", None), (12, "://", None), (13, "http://evil.org?a", None)]
+            (10, "http://evil.org/1", None), (11, "http://notevil.org/", None), (12, "://", None), (13, "http://evil.org?a", None),
+            (14, "http://copy.net/", canonical("http://evil.org/never-crawled")), (15, "http://copy.net/a", canonical("http://a.com/never-crawled"))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     links = url_filter.alias_links(pages)
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages.drop("html"), RULES, links).collect()}
@@ -108,7 +119,8 @@ def test_url_rules_and_aliases(spark):
         1: ("a.com", "/p", "com/", "allow"), 2: ("www.bad.com", "/x/1", "bad.com/x/", "block"), 3: ("bad.com", "/y", "com/", "allow"),
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("mirror.net", "/1", None, "block"), 7: ("www.mirror.net", "/1/", None, "block"),
         8: ("other.net", "/", None, "allow"), 9: ("other.net", "/moved", None, "allow"), 10: ("evil.org", "/1", "evil.org", "block"),
-        11: ("notevil.org", "/", None, "allow"), 12: ("", "", None, "allow"), 13: ("evil.org", "", "evil.org", "block")}
+        11: ("notevil.org", "/", None, "allow"), 12: ("", "", None, "allow"), 13: ("evil.org", "", "evil.org", "block"),
+        14: ("copy.net", "/", None, "block"), 15: ("copy.net", "/a", None, "allow")}
     assert url_filter.judge_urls(pages.where("false"), RULES, links.where("false")).count() == 0
 
 
@@ -122,13 +134,15 @@ def test_poisson_steps(spark):
         assert steps == pytest.approx(want, abs=1e-9) and steps[-1] > 1 - 1e-9
 
 
-def test_sources_reach_their_weights(spark):
+def test_sources_reach_their_weights(spark, monkeypatch):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"),
                                       F.when(F.col("id") % 4 == 0, "small").otherwise("large").alias("source"), F.lit(5).alias("size"))
     mixed = mixing.mix_sources(docs, weights={"small": 3, "large": 1})
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert counts["small"] == pytest.approx(30_000, rel=0.03) and counts["large"] == pytest.approx(10_000, rel=0.05)
     assert mixed.columns == [*docs.columns, "copy"] and mixed.exceptAll(mixing.mix_sources(docs, weights={"small": 3, "large": 1})).count() == 0
+    monkeypatch.setattr(mixing, "MOST_COPIED_BYTES", 0)
+    assert mixed.exceptAll(mixing.mix_sources(docs, weights={"small": 3, "large": 1})).count() == 0
     odd = spark.createDataFrame([(None, None, None), (1, "", "a"), (2, "x", None), (2, "x", None)], "doc_id long, text string, source string")
     assert {r.doc_id for r in mixing.mix_sources(odd, epochs=50.0).collect()} == {None, 1, 2}
     assert mixing.mix_sources(odd.where("false")).count() == 0
