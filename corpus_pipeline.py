@@ -19,22 +19,30 @@ from keyloom.session import new_run_dir
 SOURCE_POWER = 0.7
 
 
+def _own_name(column: str) -> str:
+    return column if column in ("doc_id", "text", "source") else f"own column {column}"
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The documents with columns that no operator reads renamed, so that none is replaced by a measure of the same name."""
+    return docs.select(*[F.col(f"`{c}`").alias(_own_name(c)) for c in docs.columns])
+
+
 def _as_documents(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with n_chars set to the length of the text as it is now."""
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The columns of ``docs`` under their names again, with n_chars set to the length of the text as it is now."""
+    length = lambda c: F.length("text").cast(docs.schema[c].dataType)
+    return found.select(*[(length(c) if c == "n_chars" else F.col(f"`{_own_name(c)}`")).alias(c) for c in docs.columns])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject, and boilerplate lines from the others."""
-    judged = quality.judge_documents(docs).where("kept")
+    judged = quality.judge_documents(_apart(docs)).where("kept")
     return _as_documents(judged.withColumn("text", quality.without_lines(F.col("text"), F.col("removed_lines"))), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops blocks of lines that an earlier document has, and documents of which no word is left."""
-    found = line_overlap.remove_repeated_lines(docs)
+    found = line_overlap.remove_repeated_lines(_apart(docs))
     return _as_documents(found.where(F.col("removed_lines").isNull() | F.col("text").rlike(quality.WORD)), docs)
 
 
@@ -42,18 +50,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keeps the document with the smallest id of each group of near duplicates; rows without an id stay."""
     groups = near_duplicates.near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id", F.xxhash64("doc_id").alias("_hash"))
-    keyed = docs.withColumn("_hash", F.xxhash64("doc_id"))
+    keyed = _apart(docs).withColumn("_hash", F.xxhash64("doc_id"))
     found = keyed.join(kept, ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"])
     return _as_documents(found.unionByName(keyed.where("doc_id is null")), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats documents until their sources have the target weights, in random order."""
-    return _as_documents(mixing.mix_sources(docs, power=SOURCE_POWER), docs)
+    return _as_documents(mixing.mix_sources(_apart(docs), power=SOURCE_POWER), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, lang, source, n_tokens, ids, and whether the ids decode to the same text."""
+    """doc_id, lang, source, n_tokens, ids, and whether the ids decode to the same text, for every row; null texts have no ids."""
     spec = bpe.read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return bpe.encode_texts(docs, spec).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "decodes")
 

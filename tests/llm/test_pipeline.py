@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from keyloom.llm import queries
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy string, removed_lines string, version int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy string, removed_lines string, version int, kept string, n_words string"
 
 
 def prose(seed, words=120):
@@ -20,15 +20,17 @@ def documents(spark):
     near = prose(3).split(" ")
     near[5] = "changed"
     texts = {1: prose(1), 2: prose(2), 3: prose(3), 4: " ".join(near), 5: prose(1) + "\n" + prose(5), 6: "too short", 7: None, 8: "", 9: "same words here " * 40}
-    rows = [(i, t, "en", "a" if i % 2 else None, len(t or ""), "kept", "x", 1) for i, t in texts.items()]
-    return spark.createDataFrame([*rows, rows[1], (None, prose(8), None, None, None, None, None, None)], SCHEMA)
+    rows = [(i, t, "en", "a" if i % 2 else None, len(t or ""), "kept", "x", 1, "mine", "few") for i, t in texts.items()]
+    return spark.createDataFrame([*rows, rows[1], (None, prose(8), *[None] * 8)], SCHEMA)
 
 
 def test_stages_drop_what_they_should(spark, documents):
     stage = dict(corpus_pipeline.STAGES)
     ids = lambda df: sorted((r.doc_id for r in df.collect()), key=str)
     for name in list(stage)[:4]:
-        assert stage[name](spark, documents, "").columns == documents.columns
+        found = stage[name](spark, documents, "")
+        assert found.columns == documents.columns
+        assert {(r.copy, r.removed_lines, r.version, r.kept, r.n_words) for r in found.where("doc_id is not null").collect()} == {("kept", "x", 1, "mine", "few")}
         assert stage[name](spark, documents.where("false"), "").count() == 0
     assert ids(stage["quality rules"](spark, documents, "")) == [1, 2, 2, 3, 4, 5, None]
     lines = {r.doc_id: r for r in stage["line dedup"](spark, documents, "").collect()}
