@@ -27,6 +27,8 @@ MOST_DOCUMENTS, MOST_SHARE = 20, 0.005
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 1 / 3
 LEAST_WORDS = 50
+#: Texts are measured together up to this many bytes.
+BYTES_AT_ONCE = 1 << 18
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -62,7 +64,7 @@ def duplicate_lines(text: str) -> int:
 
 def measure_texts(texts: pa.Array) -> Iterator[list[np.ndarray]]:
     """The columns of MEASURES for portions of an array of texts."""
-    for _, part in portions(texts):
+    for _, part in portions(texts, BYTES_AT_ONCE):
         words = find_words(part)
         data, offsets = words.data, words.offsets
         first, triple = words.runs(3)
@@ -82,15 +84,23 @@ def measure_documents(docs: DataFrame, text: str = "text", keep: list[str] | Non
     """
     names = [m.split()[0] for m in MEASURES.split(", ")]
     rest = [c for c in (docs.columns if keep is None else keep) if c not in names]
-    given = docs.select(F.col(f"`{text}`").cast("string").alias("_measured"), *[F.col(f"`{c}`") for c in rest])
-    schema = T.StructType([*given.schema.fields[1:], *[T.StructField(n, T.LongType(), False) for n in names]])
+    given = docs.select(*[F.col(f"`{c}`") for c in rest])
+    schema = T.StructType([*given.schema.fields, *[T.StructField(n, T.LongType(), False) for n in names]])
     out = to_arrow_schema(schema)
+    # A text that is kept goes to the Python workers once.
+    if text in rest and isinstance(docs.schema[text].dataType, T.StringType):
+        measured = rest.index(text)
+    else:
+        given, measured = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`").cast("string").alias("_measured")), len(rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = [np.concatenate(x).astype(np.int64) for x in zip(*measure_texts(batch.column(0)))]
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *map(pa.array, found)], schema=out)
+            at = 0
+            for found in measure_texts(batch.column(measured)):
+                n = len(found[0])
+                kept = [c.slice(at, n) for c in batch.columns[:len(rest)]]
+                yield pa.RecordBatch.from_arrays([*kept, *[pa.array(x.astype(np.int64)) for x in found]], schema=out)
+                at += n
 
     return given.mapInArrow(run, schema)
 
@@ -116,9 +126,7 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     spread = (lines.select("host", "line", "text_hash").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents))
     # Both sides of the share count distinct texts; a page that a host has thousands of times doesn't hide its menus.
-    hosts = (docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
-             .select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("text_hash")).distinct()
-             .groupBy("host").agg(F.count("*").alias("size")))
+    hosts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("size"))
     above = join_by_hash(spread, hosts, ["host"]).where(F.col("n") > most_share * F.col("size")).select("host", "line")
     removed = join_by_hash(lines, above, ["host", "line"]).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("position", "words")).alias("removed"))
