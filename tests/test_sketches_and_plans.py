@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from keyloom.plans import common, windows, words
+from keyloom.operators import lookups as lookup_operators
+from keyloom.plans import common, lookups, windows, words
 
 
 def test_frequent_tokens_guarantee(spark, data_root):
@@ -85,3 +87,26 @@ def test_hot_groups_are_split(spark, small_dir):
     # A window on the partition alone runs only over the per-segment table
     # (one row per log segment); no window takes a key's records whole.
     assert "key" not in parts
+
+
+@pytest.mark.parametrize("job", [lookups.window_fetch, lookups.trailing_count, windows.window_range])
+def test_lookups_cut_by_time_before_texts_are_shuffled(spark, small_dir, job):
+    """Below each shuffle that carries texts stands the cut: a join with the wanted minutes, or a filter on ts."""
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    moved = [i for i, line in enumerate(lines) if "Aggregate [partition" in line and "value#" in line]
+    assert moved
+    for i in moved:
+        below = []
+        for line in lines[i + 1:]:
+            if line.strip() and depth(line) <= depth(lines[i]):
+                break
+            below.append(line)
+        assert any("LeftSemi" in x or ("Filter" in x and "ts#" in x and ">=" in x) for x in below)
+
+
+def test_lookups_do_not_depend_on_the_cut(spark, small_dir, monkeypatch):
+    with_cut = [job(spark, small_dir).collect() for job in (lookups.window_fetch, lookups.trailing_count)]
+    monkeypatch.setattr(lookup_operators, "MOST_COPIED_MINUTES", 0)
+    assert [sorted(job(spark, small_dir).collect()) for job in (lookups.window_fetch, lookups.trailing_count)] == [sorted(x) for x in with_cut]
