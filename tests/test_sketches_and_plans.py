@@ -1,6 +1,7 @@
 """Sketch guarantees against exact answers, and the shape of batch plans."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,11 +92,12 @@ def test_hot_groups_are_split(spark, small_dir):
 
 @pytest.mark.parametrize("job", [lookups.window_fetch, lookups.trailing_count, windows.window_range])
 def test_lookups_cut_by_time_before_texts_are_shuffled(spark, small_dir, job):
-    """Below each shuffle that carries texts stands the cut: a join with the wanted minutes, or a filter on ts."""
+    """Below each join and aggregate that carries texts stands the cut: a join with the wanted minutes, or a filter on ts."""
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     lines = plan.split("\n")
     depth = lambda line: len(line) - len(line.lstrip(" :+-"))
-    moved = [i for i, line in enumerate(lines) if "Aggregate [partition" in line and "value#" in line]
+    moved = [i for i, line in enumerate(lines)
+             if re.search(r"Project \[partition#\w+, offset#\w+, value#\w+, ts#\w+\]|Aggregate \[.*value#", line)]
     assert moved
     for i in moved:
         below = []
