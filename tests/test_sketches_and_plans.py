@@ -114,7 +114,7 @@ def test_lookups_do_not_depend_on_the_cut(spark, small_dir, monkeypatch):
     assert [sorted(job(spark, small_dir).collect()) for job in (lookups.window_fetch, lookups.trailing_count)] == [sorted(x) for x in with_cut]
 
 
-@pytest.mark.parametrize("job", [windows.sliding_aggregate])
+@pytest.mark.parametrize("job", [windows.sliding_aggregate, windows.sliding_reduce])
 def test_window_texts_are_shuffled_twice_at_most(spark, small_dir, job):
     """Once to remove copies and once to bring a window's records together."""
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
