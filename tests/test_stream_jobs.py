@@ -91,3 +91,9 @@ def test_players_change_groups_over_several_batches(spark, small_dir):
         if part:
             found = streaming.stream_players_by_state(spark, folder, files_per_batch=1, run_dir=run_dir)
     assert_same(found, small_dir, games.PLAYERS_BY_STATE_SQL)
+
+
+def test_a_store_of_one_batch_is_read_in_place(spark, small_dir):
+    """Window texts are far larger than the log: reading them must not shuffle them."""
+    store = streaming.stream_sliding_aggregate(spark, small_dir)
+    assert "Exchange" not in store._jdf.queryExecution().executedPlan().toString()
