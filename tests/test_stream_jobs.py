@@ -8,9 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom import streaming
-from keyloom.plans import games, tables, windows, words
+from keyloom.functions.text import tokens
+from keyloom.functions.times import to_millis
+from keyloom.operators import windows as window_operators
+from keyloom.operators.ordered import running_max_in_log
+from keyloom.plans import common, games, tables, windows, words
 from keyloom.session import new_run_dir
 from keyloom.streaming.runner import open_store
 
@@ -97,3 +102,20 @@ def test_a_store_of_one_batch_is_read_in_place(spark, small_dir):
     """Window texts are far larger than the log: reading them must not shuffle them."""
     store = streaming.stream_sliding_aggregate(spark, small_dir)
     assert "Exchange" not in store._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job, topic", [("stream_sliding_reduce", "s1_window_values")])
+def test_update_folders_grow_with_windows(spark, small_dir, job, topic):
+    """All updates that one batch brings to a window are one row, which counts each of them."""
+    run_dir = new_run_dir(spark, f"test-{job}")
+    getattr(streaming, job)(spark, small_dir, run_dir=run_dir)
+    runs = spark.read.parquet(f"{run_dir}/topics/{topic}")
+    size = 15_000 if job == "stream_sliding_reduce" else 30_000
+    grace = 1_000 if job == "stream_sliding_reduce" else 0
+    log = common.records(spark, small_dir, "s1").where("value is not null")
+    if topic == "s2_words":
+        recs = running_max_in_log(log.withColumn("t", to_millis("ts")), "t", "u").withColumn("key", F.explode(tokens("value")))
+    else:
+        recs = window_operators.annotate_records(log, grace)
+    want = window_operators.window_table(recs, size, lateness=True)
+    assert rows(runs.selectExpr("key", "start_ms", "end_ms", "last - first + 1 AS count")) == rows(want)
