@@ -104,7 +104,8 @@ def test_a_store_of_one_batch_is_read_in_place(spark, small_dir):
     assert "Exchange" not in store._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job, topic", [("stream_sliding_reduce", "s1_window_values"), ("word_count_sliding", "s2_words")])
+@pytest.mark.parametrize("job, topic", [("stream_sliding_reduce", "s1_window_values"), ("word_count_sliding", "s2_words"),
+                                        ("sliding_word_table_chain", "s2_words")])
 def test_update_folders_grow_with_windows(spark, small_dir, job, topic):
     """All updates that one batch brings to a window are one row, which counts each of them."""
     run_dir = new_run_dir(spark, f"test-{job}")
