@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordered import LOG_SEGMENT
-from keyloom.session import create_marker, delete_file, list_names
+from keyloom.session import list_names, marker_writer
+
+# Offsets of a topic partition that one fetch reads and numbers together.
+FETCH = 16 * LOG_SEGMENT
 
 _RECORDS = "partition int, offset bigint, key string, value string"
 
@@ -56,7 +59,7 @@ def _segments_left(log: DataFrame, positions: dict[int, int]) -> DataFrame:
     rest = log.select("partition", "offset")
     if positions:
         rest = rest.where((F.col("offset") >= min(positions.values())) | ~F.col("partition").isin(list(positions)))
-    return rest.groupBy("partition", F.floor(F.col("offset") / LOG_SEGMENT).alias("segment")).agg(F.max("offset").alias("last"))
+    return rest.groupBy("partition", F.floor(F.col("offset") / FETCH).alias("segment")).agg(F.max("offset").alias("last"))
 
 
 def _fetch(log: DataFrame, index: DataFrame, positions: dict[int, int], folder: str, name: str, max_records: int) -> int:
@@ -68,12 +71,12 @@ def _fetch(log: DataFrame, index: DataFrame, positions: dict[int, int], folder:
               .groupBy("partition").agg(F.min("segment").alias("segment"), F.first(start).alias("next"))).collect()  # a row per topic partition
     if not ranges:
         return 0
-    bounds = [(r.partition, max(r.next, r.segment * LOG_SEGMENT), (r.segment + 1) * LOG_SEGMENT) for r in ranges]
+    bounds = [(r.partition, max(r.next, r.segment * FETCH), (r.segment + 1) * FETCH) for r in ranges]
     wanted = spark.createDataFrame(bounds, "partition int, low bigint, high bigint")
     near = log.where((F.col("offset") >= min(b[1] for b in bounds)) & (F.col("offset") < max(b[2] for b in bounds)))
     records = (near.join(F.broadcast(wanted), "partition").where((F.col("offset") >= F.col("low")) & (F.col("offset") < F.col("high")))
                .select("partition", "offset", "key", "value").distinct())
-    # One segment a partition: at most LOG_SEGMENT rows are numbered together.
+    # One segment a partition: at most FETCH rows are numbered together.
     number = F.row_number().over(Window.partitionBy("partition").orderBy("offset"))
     records = records.withColumn("poll", F.ceil(number / max_records))
     path = f"{folder}/fetched/{name}"
@@ -100,6 +103,7 @@ def consume(log: DataFrame, folder: str, max_records: int = 50, max_polls: int |
     name = next(reversed(fetches), None)
     done, last = fetches.get(name, (0, 0))
     positions, index, marker = None, None, None
+    commit = marker_writer(spark, folder)
     while max_polls is None or polls < max_polls:
         if done == last:
             if index is None:
@@ -115,9 +119,7 @@ def consume(log: DataFrame, folder: str, max_records: int = 50, max_polls: int |
             handle(spark.read.parquet(f"{folder}/fetched/{name}/records").where(F.col("poll") == done + 1).drop("poll"))
         done, polls, before = done + 1, polls + 1, marker
         marker = f"{folder}/committed/{name}.{done:09d}.{last:09d}"
-        create_marker(spark, marker)
-        if before:
-            delete_file(spark, before)
+        commit(marker, before)
     return polls
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import consumer
 from keyloom.plans import common
-from keyloom.session import new_run_dir
+from keyloom.session import list_names, new_run_dir
 
 #: Partition 0 begins late and has a long gap, partition 1 is short, every third record came twice.
 OFFSETS = [(0, o) for o in [*range(60_000, 60_100), *range(200_000, 200_130)]] + [(1, o) for o in range(7)]
@@ -64,3 +64,12 @@ def test_values_are_kept(spark, small_dir):
     found = consumer.consumed_records(spark, folder)
     assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
     assert found.where(F.col("value").isNull()).count() > 0
+
+
+def test_long_logs_take_few_fetches(spark):
+    """Records far apart in a partition are fetched together, and one marker per fetch is left."""
+    folder = new_run_dir(spark, "test-fetches")
+    log = spark.range(0, 400_000, 4_000).selectExpr("0 AS partition", "id AS offset", "'k' AS key", "'v' AS value")
+    assert consumer.consume(log, folder, max_records=10) == 10
+    assert len(list_names(spark, f"{folder}/committed")) == 1
+    assert consumer.consumed_records(spark, folder).count() == 100
