@@ -115,14 +115,18 @@ def previous_in_log(df: DataFrame, keys, payload, out: str = "prev",
 
 
 def running_count_in_log(df: DataFrame, keys, out: str = "n",
-                         segment: int = LOG_SEGMENT) -> DataFrame:
+                         segment: int = LOG_SEGMENT, copies: bool = False) -> DataFrame:
     """Add ``out``: the number of the key's records up to and including this one.
 
-    Rows must be unique in (partition, offset).
+    Rows must be unique in (partition, offset), unless ``copies`` says that
+    equal rows are one record: these are removed in the shuffle that the count
+    needs anyway.
     """
     keys = list(keys)
     d = df.withColumn("_seg", _seg("offset", segment))
     part = [*keys, "partition", "_seg"]
+    if copies:
+        d = d.repartition(*part).distinct()
     w_in = Window.partitionBy(*part).orderBy("offset")
     d = d.withColumns({"_rn": F.row_number().over(w_in),
                        "_is_last": F.lead(F.col("offset"), 1).over(w_in).isNull()})

@@ -64,10 +64,10 @@ def publish(records: DataFrame, folder: str, partitions: int = PARTITIONS) -> No
     spark, runs = records.sparkSession, _runs(records.sparkSession, folder)
     records = records.select("topic", "key", "value", "ts", *SOURCE)
     log = read_topics(spark, folder)
-    new = _not_yet_in(records, log) if runs else records.distinct()
+    new = _not_yet_in(records, log) if runs else records
     spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64(*SOURCE))
     new = new.withColumn("_to", F.pmod(spread, F.lit(partitions)).cast("int")).withColumnsRenamed({"src_partition": "partition", "src_offset": "offset"})
-    placed = running_count_in_log(new, ["topic", "_to"], out="_n")
+    placed = running_count_in_log(new, ["topic", "_to"], out="_n", copies=not runs)
     ends = log.groupBy("topic", F.col("partition").alias("_to")).agg((F.max("offset") + 1).alias("_end"))
     if runs:
         placed = placed.join(F.broadcast(ends), ["topic", "_to"], "left")  # a row per topic and partition
@@ -77,5 +77,5 @@ def publish(records: DataFrame, folder: str, partitions: int = PARTITIONS) -> No
     rows = placed.select("topic", F.col("_to").alias("partition"), offset.alias("offset"), "key", "value", "ts",
                          F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
     unfinished = f"{folder}/_unfinished/{uuid.uuid4().hex}"
-    rows.write.partitionBy("topic").parquet(unfinished)
+    rows.write.partitionBy("topic").option("compression", "zstd").parquet(unfinished)
     move_folder(spark, unfinished, f"{folder}/{TABLE}/run={len(runs)}")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators import topics
+from keyloom.operators.ordered import running_count_in_log
 from keyloom.plans import common, sinks, words
 from keyloom.session import new_run_dir
 
@@ -64,3 +65,10 @@ def test_a_failed_run_adds_nothing(spark, small_dir, monkeypatch):
     found = sinks.bulk_publish(spark, small_dir, run_dir=run)
     assert found.count() == common.records(spark, small_dir, "s1").count()
     check_log(rows_of(topics.read_topics(spark, run)))
+
+
+def test_copies_go_in_the_shuffle_that_numbers_records(spark):
+    rows = [(0, o, k) for o, k in enumerate("abcab")] * 2
+    log = spark.createDataFrame(rows, "partition int, offset long, key string")
+    counted = running_count_in_log(log, ["key"], copies=True)
+    assert sorted((r.offset, r.n) for r in counted.collect()) == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)]
