@@ -104,19 +104,21 @@ def test_a_store_of_one_batch_is_read_in_place(spark, small_dir):
     assert "Exchange" not in store._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job, topic", [("stream_sliding_reduce", "s1_window_values"), ("word_count_sliding", "s2_words"),
-                                        ("sliding_word_table_chain", "s2_words")])
-def test_update_folders_grow_with_windows(spark, small_dir, job, topic):
-    """All updates that one batch brings to a window are one row, which counts each of them."""
+@pytest.mark.parametrize("job, name, topic", [("stream_sliding_reduce", "sliding_reduce", "s1_window_values"), ("word_count_sliding", "word_windows", "s2_words"),
+                                              ("sliding_word_table_chain", "word_windows", "s2_words")])
+def test_changed_windows_are_kept_once_and_every_update_is_written(spark, small_dir, job, name, topic):
     run_dir = new_run_dir(spark, f"test-{job}")
     getattr(streaming, job)(spark, small_dir, run_dir=run_dir)
-    runs = spark.read.parquet(f"{run_dir}/topics/{topic}")
-    size = 15_000 if job == "stream_sliding_reduce" else 30_000
-    grace = 1_000 if job == "stream_sliding_reduce" else 0
     log = common.records(spark, small_dir, "s1").where("value is not null")
     if topic == "s2_words":
         recs = running_max_in_log(log.withColumn("t", to_millis("ts")), "t", "u").withColumn("key", F.explode(tokens("value")))
+        want = window_operators.window_table(recs, 30_000, lateness=True)
     else:
-        recs = window_operators.annotate_records(log, grace)
-    want = window_operators.window_table(recs, size, lateness=True)
-    assert rows(runs.selectExpr("key", "start_ms", "end_ms", "last - first + 1 AS count")) == rows(want)
+        want = window_operators.window_table(window_operators.annotate_records(log, 1_000), 15_000, lateness=True)
+    changes = spark.read.parquet(f"{run_dir}/state/{name}/changes")
+    assert rows(changes.selectExpr("key", "start_ms", "end_ms", "last - first + 1 AS count")) == rows(want)
+    updates = spark.read.parquet(f"{run_dir}/topics/{topic}")
+    assert updates.count() == want.agg(F.sum("count")).first()[0]
+    if topic == "s2_words":
+        single = want.select("key", F.explode(F.sequence(F.lit(1), F.col("count")).cast("array<string>")).alias("value"))
+        assert rows(updates.select("key", "value")) == rows(single)
