@@ -119,3 +119,11 @@ def test_window_texts_are_shuffled_twice_at_most(spark, small_dir, job):
     """Once to remove copies and once to bring a window's records together."""
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+
+
+@pytest.mark.parametrize("job", [lookups.trailing_count, lookups.wordcount_as_of_requests])
+def test_counts_cut_words_before_they_are_shuffled(spark, data_root, job):
+    """Only words that some request asks for are dealt out; they are copied to the tasks."""
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    cuts = re.findall(r"Join LeftSemi, \(key.*", plan)
+    assert cuts and all("strategy=broadcast" in c for c in cuts)
