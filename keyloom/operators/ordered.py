@@ -143,24 +143,20 @@ def asof_sums(events: DataFrame, probes: DataFrame, keys, out: str = "total",
 
     ``events``: key columns, ``pos`` (epoch ms, bigint), ``w`` (bigint).
     ``probes``: key columns, ``pos`` and any other columns, returned as is.
-    Events are first summed per (key, ms), so a time bucket of one key holds
-    at most ``bucket_ms`` event rows whatever the data size; each bucket
-    adds the total of the key's earlier buckets from a per-bucket table.
+    Events and probes are dealt out once, by key and time bucket.  Each bucket
+    adds the total of the key's earlier buckets, from a per-bucket table, to
+    the running sum inside it.
     """
     keys = list(keys)
-    bucket = F.floor(F.col("pos") / F.lit(bucket_ms)).cast("bigint")
-    ev = (events.groupBy(*keys, "pos").agg(F.sum("w").alias("w"))
-                .withColumn("_b", bucket))
     probe_cols = [c for c in probes.columns if c not in keys and c != "pos"]
-    pr = probes.select(*keys, "pos", F.struct(*probe_cols).alias("_probe")).withColumn("_b", bucket)
+    asked = probes.select(*keys, "pos", F.lit(0).cast("bigint").alias("w"), F.struct(*probe_cols).alias("_probe"))
+    told = events.select(*keys, "pos", F.col("w").cast("bigint").alias("w"), F.lit(None).cast(asked.schema["_probe"].dataType).alias("_probe"))
+    bucket = F.floor(F.col("pos") / F.lit(bucket_ms)).cast("bigint")
+    rows = told.unionByName(asked).repartition(*keys, bucket).withColumn("_b", bucket)
     # Buckets holding only probes still need the total of the buckets before them.
-    totals = (ev.select(*keys, "_b", "w")
-                .unionByName(pr.select(*keys, "_b", F.lit(0).cast("bigint").alias("w")))
-                .groupBy(*keys, "_b").agg(F.sum("w").alias("_bt")))
+    # Totals read the same columns as the running sums, so both share one shuffle.
+    totals = rows.groupBy(*keys, "_b").agg(F.sum(F.when(F.col("_probe").isNull(), F.col("w")).otherwise(0)).alias("_bt"))
     base = sums_before(totals, keys, ["_b"], "_bt", "_base").drop("_bt")
-    rows = ev.select(*keys, "pos", "_b", "w", F.lit(None).cast(pr.schema["_probe"].dataType)
-                     .alias("_probe")).unionByName(
-        pr.select(*keys, "pos", "_b", F.lit(0).cast("bigint").alias("w"), "_probe"))
     w_in = (Window.partitionBy(*keys, "_b").orderBy("pos")
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     within = (rows.withColumn("_in", F.sum("w").over(w_in))

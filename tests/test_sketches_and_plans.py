@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators import lookups as lookup_operators
+from keyloom.operators import ordered
 from keyloom.plans import common, lookups, windows, words
 
 
@@ -121,6 +122,18 @@ def test_window_texts_are_shuffled_twice_at_most(spark, small_dir, job):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
 
 
+def test_asof_sums_deal_events_once(spark):
+    """Running sums and bucket totals read one shuffle of the events and probes."""
+    events = (spark.createDataFrame([("a b", 5), ("a a", 9), ("b", 4000)], "text string, pos long")
+              .select(F.explode(F.split("text", " ")).alias("k"), "pos", F.lit(1).cast("long").alias("w")))
+    probes = spark.createDataFrame([("a", 9, 1), ("b", 5000, 2), ("c", 1, 3)], "k string, pos long, id long").where("k is not null")
+    found = ordered.asof_sums(events, probes, ["k"], bucket_ms=1000)
+    assert sorted((r.id, r.total) for r in found.collect()) == [(1, 3), (2, 2), (3, 0)]
+    plan = plan_text(found).split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 1
+    assert plan.count(" Exchange hashpartitioning") <= 6
+
+
 @pytest.mark.parametrize("job", [lookups.trailing_count, lookups.wordcount_as_of_requests])
 def test_counts_cut_words_before_they_are_shuffled(spark, data_root, job):
     """Only words that some request asks for are dealt out; they are copied to the tasks."""
