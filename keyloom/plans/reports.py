@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import facts as fact_ops
 from keyloom.operators import stores
-from keyloom.operators.ordered import LOG_SEGMENT, asof_sums
+from keyloom.operators.ordered import asof_sums
 from keyloom.operators.publish import write_topics
 from keyloom.plans import common
-from keyloom.session import new_run_dir
+from keyloom.session import new_run_dir, shuffle_partitions
 from keyloom.sources import typed
 from keyloom.sources.tables import read_offsets
 
 HOT_KEYS = 10
+# Neighbouring offsets that are matched with a range as one.
+OFFSET_BLOCK = 4096
 
 HOT_KEY_REPORT_SQL = f"""
 WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, date_trunc('hour', ts) AS hour FROM topic_records WHERE key IS NOT NULL),
@@ -159,20 +161,34 @@ def resets_of_groups(commits: DataFrame) -> DataFrame:
             .select(*group, F.col("committed_at").alias("reset_at"), "from_offset", F.col("committed_offset").alias("to_offset"), "until"))
 
 
+def records_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """For each range ``to_offset`` <= offset < ``until`` of a topic partition, lists of the ``offsets`` it holds.
+
+    The log is cut into short blocks.  A range takes each block that it covers
+    as it is, and compares single offsets only in the blocks at its ends.
+    """
+    place, first = ["topic", "partition", "block"], F.col("block") * OFFSET_BLOCK
+    block = lambda offset: F.floor(offset / OFFSET_BLOCK)
+    # The number is given, as blocks are far smaller than what the ranges make of them.
+    dealt = (log.select("topic", "partition", "offset", block(F.col("offset")).alias("block"))
+             .repartition(shuffle_partitions(log.sparkSession), *place).distinct())
+    blocks = dealt.groupBy(*place).agg(F.collect_list("offset").alias("offsets"))
+    reach = ranges.withColumn("block", F.explode(F.sequence(block(F.col("to_offset")), block(F.col("until") - 1))))
+    covered = (F.col("to_offset") <= first) & (F.col("until") >= first + OFFSET_BLOCK)
+    inside = F.filter("offsets", lambda o: (o >= F.col("to_offset")) & (o < F.col("until")))
+    return blocks.join(reach, place).withColumn("offsets", F.when(covered, F.col("offsets")).otherwise(inside)).drop("block")
+
+
 def consumer_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reset of a consumer group, how many records were read again; the records go to table ``reread``."""
     run = new_run_dir(spark, "consumer_group_history")
     commits = common.offsets(spark, data_dir).unionByName(read_offsets(spark, f"{data_dir}/replay_commits.parquet"))
     resets = resets_of_groups(commits)
-    segment = lambda offset: F.floor(offset / LOG_SEGMENT)
-    reach = (resets.where(F.col("until") > F.col("to_offset"))
-             .withColumn("segment", F.explode(F.sequence(segment(F.col("to_offset")), segment(F.col("until") - 1)))))
-    records = common.log(spark, data_dir).select("topic", "partition", "offset").distinct().withColumn("segment", segment(F.col("offset")))
-    again = (records.join(reach, ["topic", "partition", "segment"])
-             .where((F.col("offset") >= F.col("to_offset")) & (F.col("offset") < F.col("until"))))
+    reread = records_in_ranges(common.log(spark, data_dir), resets.where(F.col("until") > F.col("to_offset")))
     key = ["group_id", "topic", "partition", "reset_at"]
-    again.select(*key, "offset").write.parquet(f"{run}/tables/reread")
-    counts = spark.read.parquet(f"{run}/tables/reread").groupBy(*key).agg(F.count("*").alias("reread"))
+    reread.select(*key, F.explode("offsets").alias("offset")).write.parquet(f"{run}/tables/reread")
+    # Lists are counted by their lengths, so the far longer table isn't read again.
+    counts = reread.groupBy(*key).agg(F.sum(F.size("offsets")).alias("reread"))
     return resets.join(counts, key, "left").select(*key, "from_offset", "to_offset", F.coalesce("reread", F.lit(0)).alias("reread"))
 
 
