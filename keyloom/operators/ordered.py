@@ -96,22 +96,25 @@ def previous_in_log(df: DataFrame, keys, payload, out: str = "prev",
     Log order is (partition, offset).  ``out`` is null for a key's first
     record; a previous record with null payload fields gives a non-null
     struct with null fields, so "no previous record" stays distinguishable.
-    Rows must be unique in (partition, offset).
+    Rows must be unique in (partition, offset).  Only keys with more records
+    than ``segment`` are cut into log segments; any other key is one short
+    group, so payloads are shuffled once and few are carried over.
     """
     keys = list(keys)
     payload = list(payload)
-    d = df.withColumn("_seg", _seg("offset", segment))
-    part = [*keys, "partition", "_seg"]
-    w_in = Window.partitionBy(*part).orderBy("offset")
-    d = d.withColumns({"_p_in": F.lag(F.struct(*payload), 1).over(w_in),
-                       "_is_last": F.lead(F.col("offset"), 1).over(w_in).isNull()})
-    # Each segment's last row comes from the same window, so this branch
-    # shares the shuffle of the main one instead of reading the log again.
-    last = d.where("_is_last").select(*part, F.struct(*payload).alias("_last"))
-    prev_seg = last_before(last, keys, ["partition", "_seg"], "_last", "_p_seg").drop("_last")
+    # At most one key for every ``segment`` records.
+    busy = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > segment).select(*keys, F.lit(True).alias("_busy"))
+    d = (df.join(F.broadcast(busy), keys, "left")
+           .withColumns({"_part": F.when(F.col("_busy"), F.col("partition")), "_seg": F.when(F.col("_busy"), _seg("offset", segment))}).drop("_busy"))
+    part = [*keys, "_part", "_seg"]
+    w_in = Window.partitionBy(*part).orderBy("partition", "offset")
+    d = d.withColumns({"_p_in": F.lag(F.struct(*payload), 1).over(w_in), "_is_last": F.lead("offset", 1).over(w_in).isNull()})
+    # Only segments of busy keys carry something over; no other record is shuffled for it.
+    last = d.where(F.col("_is_last") & F.col("_part").isNotNull()).select(*part, F.struct(*payload).alias("_last"))
+    prev_seg = last_before(last, keys, ["_part", "_seg"], "_last", "_p_seg").drop("_last")
     return (d.join(prev_seg, part, "left")
              .withColumn(out, F.coalesce(F.col("_p_in"), F.col("_p_seg")))
-             .drop("_seg", "_p_in", "_p_seg", "_is_last"))
+             .drop("_part", "_seg", "_p_in", "_p_seg", "_is_last"))
 
 
 def running_count_in_log(df: DataFrame, keys, out: str = "n",

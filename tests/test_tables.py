@@ -78,3 +78,15 @@ def test_carries_over_many_segments(spark, monkeypatch):
     sums = ordered.asof_sums(events, log.where("partition = 0").select("key", F.col("offset").alias("pos"), F.lit(1).alias("id")), ["key"], bucket_ms=2)
     for r in sums.collect():
         assert r.total == sum(k == r.key and o <= r.pos for k, _, o in places)
+
+
+def test_only_keys_longer_than_a_segment_carry_payloads_over(spark, monkeypatch):
+    carried, last_before = [], ordered.last_before
+    monkeypatch.setattr(ordered, "last_before", lambda last, *rest: carried.append(last) or last_before(last, *rest))
+    places = [("busy" if o % 4 else f"k{o % 3}", p, o) for p in range(2) for o in range(24)]
+    log = spark.createDataFrame(places, "key string, partition int, offset long")
+    found = {(r.partition, r.offset): r.prev and r.prev.offset for r in ordered.previous_in_log(log, ["key"], ["offset"], segment=8).collect()}
+    for key in {k for k, _, _ in places}:
+        own = [(p, o) for k, p, o in places if k == key]
+        assert [found[place] for place in own] == [None, *(o for _, o in own[:-1])]
+    assert {r.key for r in carried[0].collect()} == {"busy"}
