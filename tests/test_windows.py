@@ -1,6 +1,8 @@
 """Sliding windows: boundary and late-data cases, and a brute-force model."""
 
 import datetime as dt
+from collections import Counter
+from itertools import groupby
 
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
@@ -66,6 +68,23 @@ def test_count_updates_are_ranks(spark):
     assert ups == expect
 
 
+def test_equal_count_updates_are_written_side_by_side(spark, monkeypatch):
+    """Windows share most of their counts; those rows cost next to nothing when they follow each other."""
+    monkeypatch.setattr(W, "EQUAL_ROWS", 1000)
+    runs = [("a", 5), ("a", 3), ("a", 5), ("b", 2), ("b", 4), (None, 2)] * 3
+    ups = W.count_updates(spark.createDataFrame(runs, "key string, count bigint"))
+    parts = [[tuple(r) for r in part] for part in ups.select("key", "value").rdd.glom().collect()]
+    assert Counter(r for part in parts for r in part) == Counter((k, str(i)) for k, n in runs for i in range(1, n + 1))
+    for part in parts:
+        assert len(list(groupby(part))) == len(set(part))
+
+
+def test_many_equal_count_updates_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(W, "EQUAL_ROWS", 4)
+    ups = W.count_updates(spark.createDataFrame([("a", 2)] * 101, "key string, count bigint"))
+    assert Counter(r.value for r in ups.collect()) == {"1": 101, "2": 101}
+
+
 def brute_force(rows, size, grace):
     """Direct reading of the window rules, record by record."""
     by_part = {}
