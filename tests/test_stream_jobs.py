@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import Counter
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -122,3 +123,13 @@ def test_changed_windows_are_kept_once_and_every_update_is_written(spark, small_
     if topic == "s2_words":
         single = want.select("key", F.explode(F.sequence(F.lit(1), F.col("count")).cast("array<string>")).alias("value"))
         assert rows(updates.select("key", "value")) == rows(single)
+
+
+def test_equal_window_counts_lie_side_by_side_in_their_files(spark, small_dir):
+    """Files keep runs of equal rows in next to no room, however many windows share a count."""
+    run_dir = new_run_dir(spark, "test-window-counts")
+    streaming.stream_sliding_updates(spark, small_dir, run_dir=run_dir)
+    files = spark.read.parquet(f"{run_dir}/topics/s1_window_counts").inputFiles()
+    for file in files:
+        updates = [tuple(r.values()) for r in pq.ParquetFile(file.removeprefix("file://")).read(["key", "value"]).to_pylist()]
+        assert len(list(groupby(updates))) == len(set(updates))
