@@ -18,6 +18,7 @@ from keyloom.operators import windows as window_operators
 from keyloom.operators.ordered import running_max_in_log
 from keyloom.plans import common, games, tables, windows, words
 from keyloom.session import new_run_dir
+from keyloom.streaming.jobs import current_row_counts
 from keyloom.streaming.runner import open_store
 
 from oracle import assert_same
@@ -133,3 +134,12 @@ def test_equal_window_counts_lie_side_by_side_in_their_files(spark, small_dir):
     for file in files:
         updates = [tuple(r.values()) for r in pq.ParquetFile(file.removeprefix("file://")).read(["key", "value"]).to_pylist()]
         assert len(list(groupby(updates))) == len(set(updates))
+
+
+def test_current_rows_are_counted_without_sorting_the_updates(spark):
+    """Window updates far outnumber the records behind them: sorting them fills the disks."""
+    updates = spark.createDataFrame([("a", "1", 0), ("a", "2", 0), ("a", None, 1), ("b", None, 0), ("b", "1", 1), ("c", None, 0), (None, "1", 0)],
+                                    "key string, value string, batch_id int")
+    counts = current_row_counts(updates)
+    assert {r.key: r["count"] for r in counts.collect()} == {"a": 0, "b": 1}
+    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()
