@@ -143,3 +143,13 @@ def test_current_rows_are_counted_without_sorting_the_updates(spark):
     counts = current_row_counts(updates)
     assert {r.key: r["count"] for r in counts.collect()} == {"a": 0, "b": 1}
     assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_window_texts_are_read_in_small_batches(spark, small_dir):
+    """A batch of rows ends with its row group, so short groups bound a reader's memory."""
+    run_dir = new_run_dir(spark, "test-window-texts")
+    streaming.stream_sliding_reduce(spark, small_dir, run_dir=run_dir)
+    for folder in (f"{run_dir}/topics/s1_window_values", f"{run_dir}/state/sliding_reduce/changes", f"{run_dir}/stores/sliding_reduce"):
+        files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in spark.read.parquet(folder).inputFiles()]
+        groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+        assert sum(groups) > 512 * len(files) and max(groups) <= 512
