@@ -7,6 +7,8 @@ from itertools import groupby
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from keyloom.operators import windows as W
 
 
@@ -129,3 +131,11 @@ def test_matches_brute_force(spark, rows, grace, bucket):
         next_offset[p] = o + 1
         full.append((k, t, v, p, o))
     assert table(spark, full, 5, grace, bucket) == brute_force(full, 5, grace)
+
+
+def test_window_texts_come_in_order_of_time(spark):
+    """Neighbouring rows share most of their text then, which files keep only once."""
+    log = spark.createDataFrame([(0, i, "k", f"v{i} ", i * 40) for i in range(30)], "partition int, offset long, key string, value string, ms long")
+    found = W.sliding_fold(log.withColumn("ts", F.timestamp_millis("ms")), 1_000).collect()
+    assert len(found) > 30
+    assert [r.window_end for r in found] == sorted(r.window_end for r in found)
